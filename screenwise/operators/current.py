@@ -44,3 +44,9 @@ def upsert_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     the same batch twice changes nothing.
     """
     return current_appointments(current.unionByName(batch.select(*current.columns)))
+
+
+CURRENT_APPOINTMENTS_SQL = """
+SELECT * FROM appointment
+QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY updated_at DESC) = 1
+"""

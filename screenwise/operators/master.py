@@ -150,3 +150,12 @@ def build_master(
         "abnormal": lambda: flag(F.col("result").isin(*ABNORMAL_RESULTS)),
     }
     return df.select(*[derived[c]().alias(c) if c in derived else F.col(c) for c in wanted])
+
+
+def _master_sql() -> str:
+    from .sql_fragments import MASTER_CTE
+
+    return f"WITH {MASTER_CTE}\nSELECT {', '.join(MASTER_COLUMNS)} FROM master"
+
+
+BUILD_MASTER_SQL = _master_sql()
