@@ -169,7 +169,7 @@ def _feature_matrix_sql() -> str:
     )
     names = " || ".join(f"list_transform(s.l_{c}, x -> '{c}_' || x)" for c in CATEGORICAL_FEATURES)
     return f"""
-WITH r AS ({PREPARE_FEATURES_SQL.replace("WITH ", "WITH ", 1)}),
+WITH r AS ({PREPARE_FEATURES_SQL}),
 s AS (
     SELECT avg(age) AS m_age, coalesce(nullif(stddev_pop(age), 0), 1) AS s_age,
            avg(lead_time_days) AS m_lead, coalesce(nullif(stddev_pop(lead_time_days), 0), 1) AS s_lead, {levels}
@@ -183,6 +183,9 @@ FROM r, s
 """
 
 
+FEATURE_MATRIX_SQL = _feature_matrix_sql()
+
+
 def class_counts(rows: DataFrame) -> dict[int, int]:
     """Rows per label value (at most two numbers reach the Spark driver)."""
     return {int(r[LABEL]): int(r["n"]) for r in rows.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}

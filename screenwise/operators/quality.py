@@ -30,6 +30,11 @@ RESULT_DOMAIN = ("Negative", "Positive", "Inconclusive", "Abnormal")
 QA_TABLES = ("patient", "appointment", "screening", "follow_up")
 
 
+def as_check_rows(aggregated: DataFrame, table: str, checks: Sequence[str]) -> DataFrame:
+    """``(table, check, n_violations)`` rows from a one-row frame of counts."""
+    return _as_rows(aggregated, table, checks)
+
+
 def _as_rows(aggregated: DataFrame, table: str, checks: Sequence[str], name_col: str = "check") -> DataFrame:
     """Unpivot a one-row frame of counts into ``(table, <name_col>, n_violations)`` rows."""
     return aggregated.select(
@@ -56,36 +61,59 @@ def _is_outside(col: str, domain: Sequence[str]) -> F.Column:
     return ~F.col(col).isin(*domain)
 
 
+# Ordered check names per audited table.
+CHECKS: dict[str, tuple[str, ...]] = {
+    "patient": ("null_date_of_birth", "invalid_gender", "under_18", "over_100"),
+    "appointment": ("invalid_status", "null_scheduled_date", "negative_lead_time"),
+    "screening": ("invalid_result", "null_screening_date", "duplicate_appointment_id"),
+    "follow_up": ("duplicate_screening_id", "null_follow_up_date"),
+}
+# Duplicate checks: table -> (check name, key column); rows minus distinct keys.
+DUPLICATE_CHECKS: dict[str, tuple[str, str]] = {
+    "screening": ("duplicate_appointment_id", "appointment_id"),
+    "follow_up": ("duplicate_screening_id", "screening_id"),
+}
+
+
+def row_checks(table: str, as_of: str = DEFAULT_AS_OF) -> dict[str, F.Column]:
+    """Per-row defect conditions of a table (duplicate checks excluded)."""
+    if table == "patient":
+        age = exact_age(parse_date("date_of_birth"), F.lit(as_of).cast("date"))
+        return {
+            "null_date_of_birth": F.col("date_of_birth").isNull(),
+            "invalid_gender": F.col("gender").isNotNull() & _is_outside("gender", GENDER_DOMAIN),
+            "under_18": age < 18,
+            "over_100": age > 100,
+        }
+    if table == "appointment":
+        return {
+            "invalid_status": F.col("status").isNull() | _is_outside("status", STATUS_DOMAIN),
+            "null_scheduled_date": F.col("scheduled_date").isNull(),
+            "negative_lead_time": F.col("lead_time_days") < 0,
+        }
+    if table == "screening":
+        return {
+            "invalid_result": F.col("result").isNotNull() & _is_outside("result", RESULT_DOMAIN),
+            "null_screening_date": F.col("screening_date").isNull(),
+        }
+    if table == "follow_up":
+        return {"null_follow_up_date": F.col("follow_up_date").isNull()}
+    raise KeyError(table)
+
+
+def table_check_counts(df: DataFrame, table: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One row of defect counts of one table; one aggregation, one scan."""
+    aggs = [count_where(cond).alias(name) for name, cond in row_checks(table, as_of).items()]
+    if table in DUPLICATE_CHECKS:
+        name, key = DUPLICATE_CHECKS[table]
+        aggs.append((F.count(F.lit(1)) - F.count_distinct(key)).alias(name))
+    return df.agg(*aggs)
+
+
 def validation_counts(tables: Mapping[str, DataFrame], as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Twelve row-level defect counts over the raw tables, zeros included."""
-    age = exact_age(parse_date("date_of_birth"), F.lit(as_of).cast("date"))
-    patient = tables["patient"].agg(
-        count_where(F.col("date_of_birth").isNull()).alias("null_date_of_birth"),
-        count_where(F.col("gender").isNotNull() & _is_outside("gender", GENDER_DOMAIN)).alias("invalid_gender"),
-        count_where(age < 18).alias("under_18"),
-        count_where(age > 100).alias("over_100"),
-    )
-    appointment = tables["appointment"].agg(
-        count_where(F.col("status").isNull() | _is_outside("status", STATUS_DOMAIN)).alias("invalid_status"),
-        count_where(F.col("scheduled_date").isNull()).alias("null_scheduled_date"),
-        count_where(F.col("lead_time_days") < 0).alias("negative_lead_time"),
-    )
-    screening = tables["screening"].agg(
-        count_where(F.col("result").isNotNull() & _is_outside("result", RESULT_DOMAIN)).alias("invalid_result"),
-        count_where(F.col("screening_date").isNull()).alias("null_screening_date"),
-        (F.count(F.lit(1)) - F.count_distinct("appointment_id")).alias("duplicate_appointment_id"),
-    )
-    follow_up = tables["follow_up"].agg(
-        (F.count(F.lit(1)) - F.count_distinct("screening_id")).alias("duplicate_screening_id"),
-        count_where(F.col("follow_up_date").isNull()).alias("null_follow_up_date"),
-    )
     return _union(
-        [
-            _as_rows(patient, "patient", ["null_date_of_birth", "invalid_gender", "under_18", "over_100"]),
-            _as_rows(appointment, "appointment", ["invalid_status", "null_scheduled_date", "negative_lead_time"]),
-            _as_rows(screening, "screening", ["invalid_result", "null_screening_date", "duplicate_appointment_id"]),
-            _as_rows(follow_up, "follow_up", ["duplicate_screening_id", "null_follow_up_date"]),
-        ]
+        [_as_rows(table_check_counts(tables[t], t, as_of), t, list(CHECKS[t])) for t in QA_TABLES]
     )
 
 

@@ -1,13 +1,20 @@
 """No-show model queries and the training job over a folder of raw extracts.
 
-Model rows are written once to the session's shared work folder and read
-back, which persists the feature table and cuts the lineage of the master
-joins: every fit (and every refit after a lost executor) re-reads committed
-files instead of recomputing the joins.
+Model artifacts live in the session's shared work folder under a fingerprint
+of the input files, so they are reused exactly while the input is unchanged:
+
+* the model rows are written once and read back, which persists the feature
+  table and cuts the lineage of the master joins (every fit, and every refit
+  after a lost executor, re-reads committed files);
+* fitted models are saved with MLlib's writer together with their encoding, so
+  scoring queries load the model the training job fitted instead of refitting.
 """
 
 from __future__ import annotations
 
+import json
+
+from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +22,64 @@ from ..functions.histogram import equal_width_histogram
 from ..operators import master as M
 from ..operators import model as ML
 from ..sources import store
-from ..sources.tables import load_tables
+from ..sources.tables import load_tables, table_path
+
+_MASTER_TABLES = ("appointment", "patient", "insurance_type", "clinic_location", "provider", "screening_type",
+                  "screening")
+_DONE = "done/_SUCCESS"
 
 
-def _model_dir(spark: SparkSession) -> str:
-    return f"{store.work_root(spark)}/screenwise/model"
+def _model_dir(spark: SparkSession, path: str) -> str:
+    key = store.input_fingerprint(spark, [table_path(path, t) for t in _MASTER_TABLES])
+    return f"{store.work_root(spark)}/screenwise/model/{key}"
 
 
 def model_table(spark: SparkSession, path: str) -> DataFrame:
-    """Write the model rows (key, status, features, label) and return the stored copy."""
+    """The model rows (key, status, features, label) of this input, written once."""
+    rows_dir = f"{_model_dir(spark, path)}/rows"
+    stored = store.read_latest(spark, rows_dir)
+    if stored is not None:
+        return stored
     master = M.build_master(load_tables(spark, path), ML.MODEL_MASTER_COLUMNS)
-    written = store.write_version(ML.model_rows(master), f"{_model_dir(spark)}/rows")
-    return spark.read.parquet(written)
+    return spark.read.parquet(store.write_version(ML.model_rows(master), rows_dir))
+
+
+def _save(spark: SparkSession, fitted: ML.FittedModel, model_dir: str) -> None:
+    enc = fitted.encoding
+    version = store.version_path(model_dir, store.new_version_name())
+    fitted.model.write().save(f"{version}/model")
+    payload = json.dumps({"means": enc.means, "sds": enc.sds, "levels": enc.levels})
+    spark.createDataFrame([(payload,)], "encoding string").write.parquet(f"{version}/encoding")
+    spark.createDataFrame([], "done boolean").write.parquet(f"{version}/done")
+
+
+def _load(spark: SparkSession, model_dir: str, kind) -> ML.FittedModel | None:
+    version = store.latest_version(spark, model_dir, marker=_DONE)
+    if version is None:
+        return None
+    base = store.version_path(model_dir, version)
+    enc = json.loads(spark.read.parquet(f"{base}/encoding").first()["encoding"])
+    return ML.FittedModel(ML.Encoding(enc["means"], enc["sds"], enc["levels"]), kind.load(f"{base}/model"))
+
+
+def fitted_logistic(spark: SparkSession, path: str) -> ML.FittedModel:
+    """The logistic model fitted on all model rows of this input (loaded when already saved)."""
+    model_dir = f"{_model_dir(spark, path)}/logistic"
+    fitted = _load(spark, model_dir, LogisticRegressionModel)
+    if fitted is None:
+        fitted = ML.fit_logistic_model(model_table(spark, path))
+        _save(spark, fitted, model_dir)
+    return fitted
+
+
+def fitted_tree(spark: SparkSession, path: str) -> ML.FittedModel:
+    """The decision tree fitted on all model rows of this input (loaded when already saved)."""
+    model_dir = f"{_model_dir(spark, path)}/tree"
+    fitted = _load(spark, model_dir, DecisionTreeClassificationModel)
+    if fitted is None:
+        fitted = ML.fit_tree_model(model_table(spark, path))
+        _save(spark, fitted, model_dir)
+    return fitted
 
 
 def prepare_features(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +107,7 @@ def stratified_folds(spark: SparkSession, path: str, k: int = ML.FOLDS, seed: in
 
 def fit_logistic(spark: SparkSession, path: str) -> DataFrame:
     """Coefficients of the logistic model fitted on all model rows."""
-    return ML.coefficients(spark, ML.fit_logistic_model(model_table(spark, path)))
+    return ML.coefficients(spark, fitted_logistic(spark, path))
 
 
 def top_coefficients(spark: SparkSession, path: str, k: int | None = 10) -> DataFrame:
@@ -64,8 +117,7 @@ def top_coefficients(spark: SparkSession, path: str, k: int | None = 10) -> Data
 
 def fit_tree(spark: SparkSession, path: str) -> DataFrame:
     """Leaf probabilities of the decision tree fitted on all model rows."""
-    rows = model_table(spark, path)
-    return ML.tree_scores(rows, ML.fit_tree_model(rows))
+    return ML.tree_scores(model_table(spark, path), fitted_tree(spark, path))
 
 
 def cross_validated_auc(spark: SparkSession, path: str) -> DataFrame:
@@ -75,8 +127,7 @@ def cross_validated_auc(spark: SparkSession, path: str) -> DataFrame:
 
 def score_appointments(spark: SparkSession, path: str) -> DataFrame:
     """Logistic probability and prediction for every model row."""
-    rows = model_table(spark, path)
-    return ML.score_appointments(rows, ML.fit_logistic_model(rows))
+    return ML.score_appointments(model_table(spark, path), fitted_logistic(spark, path))
 
 
 def confusion_matrix(spark: SparkSession, path: str) -> DataFrame:
@@ -98,20 +149,22 @@ def score_histogram_by_status(spark: SparkSession, path: str, bins: int = 30) ->
 def score_scheduled_appointments(spark: SparkSession, path: str) -> DataFrame:
     """No-show and show probabilities and risk tier of appointments still scheduled."""
     tables = load_tables(spark, path)
-    fitted = ML.fit_logistic_model(model_table(spark, path))
+    fitted = fitted_logistic(spark, path)
     master = M.build_master(tables, ML.MODEL_MASTER_COLUMNS)
     records = ML.model_rows(master, keep_null_numeric=True).where(F.col("status") == "Scheduled")
     return ML.score_records(records, fitted)
 
 
 def train_and_evaluate(spark: SparkSession, path: str) -> DataFrame:
-    """Train and evaluate both models; write scores, confusion matrix, report and coefficients."""
-    out = _model_dir(spark)
+    """Train and evaluate both models; save them and write scores, confusion matrix, report and coefficients."""
+    model_dir = _model_dir(spark, path)
     result = ML.train_and_evaluate(model_table(spark, path))
-    store.write_version(result.scores, f"{out}/scores")
-    store.write_version(result.tree_scores, f"{out}/tree_scores")
-    store.write_version(result.confusion, f"{out}/confusion_matrix")
-    store.write_version(result.report, f"{out}/classification_report")
-    store.write_version(result.coefficients, f"{out}/coefficients")
-    store.write_version(result.folds, f"{out}/cv_auc")
+    _save(spark, result.logistic, f"{model_dir}/logistic")
+    _save(spark, result.tree, f"{model_dir}/tree")
+    store.write_version(result.scores, f"{model_dir}/scores")
+    store.write_version(result.tree_scores, f"{model_dir}/tree_scores")
+    store.write_version(result.confusion, f"{model_dir}/confusion_matrix")
+    store.write_version(result.report, f"{model_dir}/classification_report")
+    store.write_version(result.coefficients, f"{model_dir}/coefficients")
+    store.write_version(result.folds, f"{model_dir}/cv_auc")
     return result.metrics

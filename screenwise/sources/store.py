@@ -30,8 +30,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed version names of a stored table, oldest first."""
+def committed_versions(spark: SparkSession, table_dir: str, marker: str = "_SUCCESS") -> list[str]:
+    """Committed version names of a stored table, oldest first.
+
+    A version counts once ``marker`` (a path inside the version folder) exists.
+    """
     fs, p = _hadoop_path(spark, table_dir)
     if not fs.exists(p):
         return []
@@ -39,15 +42,17 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v=") and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)
         ):
             names.append(name[2:])
     return sorted(names)
 
 
-def latest_version(spark: SparkSession, table_dir: str, before: str | None = None) -> str | None:
+def latest_version(
+    spark: SparkSession, table_dir: str, before: str | None = None, marker: str = "_SUCCESS"
+) -> str | None:
     """Newest committed version name, optionally only those sorting before ``before``."""
-    versions = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
+    versions = [v for v in committed_versions(spark, table_dir, marker) if before is None or v < before]
     return versions[-1] if versions else None
 
 
@@ -91,3 +96,23 @@ def work_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="screenwise-run-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths`` (names, sizes, modification times).
+
+    It identifies a snapshot of the input, so derived artifacts such as fitted
+    models can be reused exactly when their input has not changed.
+    """
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        fs, p = _hadoop_path(spark, path)
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        digest.update(("\n".join(sorted(entries)) + "\n").encode())
+    return digest.hexdigest()[:16]
