@@ -165,9 +165,9 @@ def feature_matrix(rows: DataFrame, encoding: Encoding | None = None) -> DataFra
 def _feature_matrix_sql() -> str:
     levels = ", ".join(f"list_sort(list(DISTINCT {c})) AS l_{c}" for c in CATEGORICAL_FEATURES)
     onehots = " || ".join(
-        f"list_transform(s.l_{c}, x -> CASE WHEN r.{c} = x THEN 1.0 ELSE 0.0 END)" for c in CATEGORICAL_FEATURES
+        f"list_transform(s.l_{c}, lambda x: CASE WHEN r.{c} = x THEN 1.0 ELSE 0.0 END)" for c in CATEGORICAL_FEATURES
     )
-    names = " || ".join(f"list_transform(s.l_{c}, x -> '{c}_' || x)" for c in CATEGORICAL_FEATURES)
+    names = " || ".join(f"list_transform(s.l_{c}, lambda x: '{c}_' || x)" for c in CATEGORICAL_FEATURES)
     return f"""
 WITH r AS ({PREPARE_FEATURES_SQL}),
 s AS (
@@ -247,7 +247,14 @@ class FittedModel:
     model: LogisticRegressionModel | DecisionTreeClassificationModel
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Score rows (features computed from raw columns); adds ``probability`` as a double."""
+        """Score rows (features computed from raw columns); adds ``probability`` as a double.
+
+        The logistic model is applied as its closed form, a column expression
+        over the raw features, so scoring stays inside whole-stage codegen and
+        never serializes the fitted model into tasks.
+        """
+        if isinstance(self.model, LogisticRegressionModel):
+            return rows.withColumn("probability", linear_probability(self))
         vec = array_to_vector(self.encoding.features()).alias("features")
         scored = self.model.transform(rows.select("*", vec))
         return scored.withColumn("probability", vector_to_array("probability").getItem(1)).drop(
