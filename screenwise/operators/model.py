@@ -215,10 +215,10 @@ def stratified_folds(rows: DataFrame, k: int = FOLDS, seed: int = SEED) -> DataF
     """Add ``fold`` in 0..k-1; within each class fold sizes differ by at most one.
 
     Rows are ordered within their class by a seeded hash of the row (then its
-    key), numbered, and dealt round-robin into folds.  The numbering is
-    distributed: rows fall into hash buckets, bucket sizes are totalled into a
-    small table whose running sums give each bucket's first number, and a
-    window partitioned by (class, bucket) numbers the rows inside it.  The
+    columns), numbered, and dealt round-robin into folds.  The numbering is
+    distributed: rows fall into hash-range buckets, bucket sizes are totalled
+    into a small table whose running sums give each bucket's first number, and
+    a window partitioned by (class, bucket) numbers the rows inside it.  The
     result depends on the seed and the rows only, not on partitioning.
     """
     counts = class_counts(rows)
@@ -227,7 +227,13 @@ def stratified_folds(rows: DataFrame, k: int = FOLDS, seed: int = SEED) -> DataF
     n_buckets = max(1, math.ceil(max(counts.values()) / ROWS_PER_FOLD_BUCKET))
     order_cols = [c for c in rows.columns if c not in (LABEL, "weight")]
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in order_cols])
-    hashed = rows.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(n_buckets)))
+    # Range buckets of the hash: monotone in it, so the numbering follows the
+    # hash order whatever the number of buckets.
+    bucket = F.least(
+        F.floor((F.col("_h").cast("double") / F.lit(2.0**64) + F.lit(0.5)) * F.lit(n_buckets)).cast("int"),
+        F.lit(n_buckets - 1),
+    )
+    hashed = rows.withColumn("_h", h).withColumn("_b", bucket)
     sizes = hashed.groupBy(LABEL, "_b").agg(F.count(F.lit(1)).alias("_n"))
     # Window over the bucket-size table: at most 2 * n_buckets rows.
     before = Window.partitionBy(LABEL).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
