@@ -32,8 +32,11 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
-        return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
-    return reader.parquet(path)
+        rows = reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
+    else:
+        rows = reader.parquet(path)
+    # Partition folders would add columns; keep exactly the declared ones.
+    return rows.select(*RAW_SCHEMAS[name].fieldNames())
 
 
 def batch_version(batch_id: int) -> str:
