@@ -25,7 +25,7 @@ from ..operators import quality as Q
 from ..operators.current import current_appointments, upsert_latest
 from ..sources import store
 from ..sources.schema import DATE_COLUMNS, RAW_SCHEMAS
-from ..sources.tables import Tables, load_tables
+from ..sources.tables import Tables, load_tables, table_path
 
 INGEST_SCHEMA = StructType(
     [
@@ -168,30 +168,33 @@ def refresh_dashboard(spark: SparkSession, tables: Mapping[str, DataFrame], out_
 # --- query forms over a folder of extracts -------------------------------------------------
 
 
-def _job_dir(spark: SparkSession, job: str) -> str:
-    return f"{store.work_root(spark)}/screenwise/{job}"
+def _job_dir(spark: SparkSession, job: str, path: str, tables: tuple[str, ...] = tuple(RAW_SCHEMAS)) -> str:
+    """Output folder of a job over one input snapshot (a fingerprint of the files it reads)."""
+    key = store.input_fingerprint(spark, [table_path(path, t) for t in tables])
+    return f"{store.work_root(spark)}/screenwise/{job}/{key}"
 
 
 def ingest_raw_tables(spark: SparkSession, path: str) -> DataFrame:
     """Typed ingest of the nine extracts with per-table row and bad-date counts."""
-    return ingest_tables(spark, path, _job_dir(spark, "typed"))
+    return ingest_tables(spark, path, _job_dir(spark, "typed", path))
 
 
 def current_appointment_table(spark: SparkSession, path: str) -> DataFrame:
-    """Write the current appointment table and return the stored copy."""
-    return write_current_appointments(spark, Tables(spark, path)["appointment"], _job_dir(spark, "current_appointment"))
+    """Merge the appointment change log into the current appointment table and return the stored copy."""
+    table_dir = _job_dir(spark, "current_appointment", path, ("appointment",))
+    return write_current_appointments(spark, Tables(spark, path)["appointment"], table_dir)
 
 
 def master_table(spark: SparkSession, path: str) -> DataFrame:
     """Write the master table and return the stored copy."""
-    return write_master(spark, load_tables(spark, path), _job_dir(spark, "master"))
+    return write_master(spark, load_tables(spark, path), _job_dir(spark, "master", path))
 
 
 def run_qa(spark: SparkSession, path: str, as_of: str = Q.DEFAULT_AS_OF) -> DataFrame:
     """Audit the raw tables, write the three QA reports and return the summary."""
-    return run_quality_audit(spark, load_tables(spark, path), _job_dir(spark, "qa"), as_of)
+    return run_quality_audit(spark, load_tables(spark, path), _job_dir(spark, "qa", path), as_of)
 
 
 def refresh_dashboard_tables(spark: SparkSession, path: str) -> DataFrame:
     """Rewrite every dashboard table from the raw tables; one row per written table."""
-    return refresh_dashboard(spark, load_tables(spark, path), _job_dir(spark, "dashboard"))
+    return refresh_dashboard(spark, load_tables(spark, path), _job_dir(spark, "dashboard", path))
