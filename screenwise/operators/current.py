@@ -5,17 +5,20 @@ The appointment extract holds every version of an appointment: an earlier
 current appointment is the version with the greatest ``updated_at``; versions
 equal in ``(appointment_id, updated_at)`` are identical, so any of them serves.
 
-The merge is an aggregation keyed by ``appointment_id`` — max-by on
-``updated_at`` — which is commutative, associative and idempotent.  That is what
-makes the result independent of row order, and lets a stream of batches be
-upserted in any order and replayed after a failure without changing the table.
+The merge keeps, per ``appointment_id``, the top row by ``updated_at``: a
+``row_number() = 1`` window that Spark plans as a partial top-1 per key before
+the shuffle and a final top-1 after it, so at most one row per key and map
+task crosses the network.  Keeping the latest version is commutative,
+associative and idempotent; that is what makes the result independent of row
+order, and lets a stream of batches be upserted in any order and replayed
+after a failure without changing the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "appointment_id"
@@ -31,9 +34,8 @@ def current_appointments(appointment: DataFrame, columns: Iterable[str] | None =
     if columns is not None:
         wanted = list(dict.fromkeys([KEY, *columns]))
         appointment = appointment.select(*wanted, *([VERSION] if VERSION not in wanted else []))
-    others = [c for c in appointment.columns if c != KEY]
-    latest = appointment.groupBy(KEY).agg(F.max_by(F.struct(*others), F.col(VERSION)).alias("_v"))
-    out = latest.select(KEY, *[F.col("_v").getField(c).alias(c) for c in others])
+    latest_first = Window.partitionBy(KEY).orderBy(F.col(VERSION).desc())
+    out = appointment.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") == 1).drop("_rank")
     return out if columns is None else out.select(*wanted)
 
 
