@@ -84,6 +84,22 @@ def _ingest_sql() -> str:
 INGEST_RAW_TABLES_SQL = _ingest_sql()
 
 
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each table (helper columns starting with ``_`` dropped) as a new version; report row counts."""
+    rows = []
+    for name, df in tables.items():
+        kept = df.select(*[c for c in df.columns if not c.startswith("_")])
+        path = store.write_version(kept, f"{out_dir}/{name}")
+        rows.append((name, int(spark.read.parquet(path).count())))
+    return spark.createDataFrame(rows, COUNTS_SCHEMA)
+
+
+def load_typed(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The nine raw tables with their date text parsed (lazy; nothing is written)."""
+    tables = load_tables(spark, source)
+    return {name: typed_table(tables[name], name) for name in RAW_SCHEMAS}
+
+
 def read_typed(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
     """The newest ingested version of a typed table."""
     return store.read_latest(spark, f"{out_dir}/{name}")

@@ -1,0 +1,81 @@
+"""Synthetic extracts: independent of partitioning, referentially consistent, on target proportions."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from screenwise.operators import quality as Q
+from screenwise.operators.synthetic import generate_dataset
+from screenwise.plans import jobs
+from screenwise.sources.conform import conform_schema, conformed_rejects
+from screenwise.sources.schema import RAW_SCHEMAS
+
+from .conftest import rows_of
+
+
+@pytest.fixture(scope="module")
+def data(spark):
+    return {k: v.cache() for k, v in generate_dataset(spark, n_patients=3000, seed=42).items()}
+
+
+def test_same_rows_whatever_the_partitioning(spark, data):
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = generate_dataset(spark, n_patients=3000, seed=42)
+        for name in ("patient", "appointment", "screening", "follow_up"):
+            assert sorted(rows_of(again[name].repartition(5))) == sorted(rows_of(data[name]))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_referentially_consistent(data):
+    orphans = {(r[0], r[1]): r[2] for r in Q.referential_integrity_check(data).collect()}
+    assert set(orphans.values()) == {0}
+    audit = {(r[0], r[1]): r[2] for r in Q.audit_constraints(data).collect()}
+    assert len(audit) == 39 and set(audit.values()) == {0}
+
+
+def test_target_proportions(data):
+    n_patients = data["patient"].count()
+    appts = data["appointment"]
+    n_appts = appts.count()
+    assert 1.8 < n_appts / n_patients < 2.2
+    no_show = appts.where(F.col("status") == "No-Show").count() / n_appts
+    assert 0.12 < no_show < 0.24
+    completed = appts.where(F.col("status") == "Completed").count()
+    assert data["screening"].count() == completed
+    abnormal = data["screening"].where(F.col("result").isin("Positive", "Abnormal")).count()
+    assert 0.60 < data["follow_up"].count() / abnormal < 0.76
+    female = data["patient"].where(F.col("gender") == "F").count() / n_patients
+    assert 0.74 < female < 0.82
+    ages = data["patient"].agg(F.min("_age"), F.max("_age")).first()
+    assert ages[0] >= 21 and ages[1] <= 72
+    delays = data["follow_up"].join(data["screening"], "screening_id").select(
+        F.datediff(F.col("follow_up_date").cast("date"), F.col("screening_date").cast("date")).alias("d")
+    ).agg(F.min("d"), F.max("d")).first()
+    assert delays[0] >= 7 and delays[1] <= 120
+
+
+def test_write_tables_drops_helper_columns(spark, data, tmp_path):
+    counts = dict(rows_of(jobs.write_tables(spark, data, str(tmp_path / "out"))))
+    assert counts["patient"] == 3000
+    stored = jobs.read_typed(spark, str(tmp_path / "out"), "patient")
+    assert "_age" not in stored.columns and stored.columns == RAW_SCHEMAS["patient"].fieldNames()
+
+
+def test_conform_schema_casts_and_fills_defaults(spark):
+    # Made-up extract rows with a missing status column and a text key.
+    df = spark.createDataFrame([("7", "1", "x"), ("8", "oops", "y")], "appointment_id string, patient_id string, junk string")
+    stamp = dt.datetime(2024, 1, 1, 12, 0)
+    out = conform_schema(df, "appointment", load_time=stamp)
+    assert out.columns == RAW_SCHEMAS["appointment"].fieldNames()
+    got = {r["appointment_id"]: r for r in out.collect()}
+    assert got[7]["patient_id"] == 1 and got[8]["patient_id"] is None
+    assert got[7]["status"] == "Scheduled" and got[7]["created_at"] == stamp
+    assert conformed_rejects(df, "appointment").count() == 1
+    typed = conform_schema(spark.createDataFrame([(" 2023-01-05 ",)], "scheduled_date string"), "appointment",
+                           load_time=stamp, typed=True)
+    assert typed.first()["scheduled_date"] == dt.date(2023, 1, 5)
