@@ -98,6 +98,23 @@ def _needed_inputs(columns: Iterable[str]) -> set[str]:
     return needed
 
 
+def _left_join_fanning_out(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on ``key`` where ``left`` is unique on ``key`` and ``right`` may not be.
+
+    Written as an inner join plus the unmatched left rows.  In a plain left
+    outer join Spark can split only the left side of a skewed key, yet here the
+    side that can hold a hot key (many screenings of one appointment) is the
+    right one; in an inner join AQE splits either side, and the unmatched rows
+    come from an anti join against the right side's distinct keys, which are
+    combined map-side before the shuffle.
+    """
+    matched = left.join(right, key, "inner")
+    right_keys = right.select(key).distinct()
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    unmatched = left.join(right_keys, key, "left_anti").select("*", *missing)
+    return matched.unionByName(unmatched)
+
+
 def build_master(
     tables: Mapping[str, DataFrame],
     columns: Iterable[str] | None = None,
@@ -127,7 +144,7 @@ def build_master(
     scr = tables["screening"].select("appointment_id", *screening_cols)
     if "screening_date" in screening_cols:
         scr = scr.withColumn("screening_date", parse_date("screening_date"))
-    df = df.join(scr, "appointment_id", "left")
+    df = _left_join_fanning_out(df, scr, "appointment_id")
 
     for dim, (table, key, cols) in DIMENSIONS.items():
         use = [c for c in cols if c in needed]

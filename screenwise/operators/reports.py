@@ -161,23 +161,33 @@ FROM g ORDER BY no_show_rate_pct DESC, coverage_type
 def screenings_per_patient(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per education level: patients, completed appointments and their screenings.
 
-    The Completed test filters the appointment side before the left join, so
-    patients without a completed visit stay in the denominator.
+    The Completed test filters the appointment side before the join, so
+    patients without a completed visit stay in the denominator.  Visits are
+    reduced to distinct counts per patient first (an appointment and its
+    screenings belong to exactly one patient), so a patient with very many
+    visits is combined before the shuffle instead of meeting the patient table
+    as raw rows.
     """
-    patients = tables["patient"].select("patient_id", "education_level")
+    patients = tables["patient"].select("patient_id", "education_level").distinct()
     completed = (
         current_appointments(tables["appointment"], ["patient_id", "status"])
         .where(F.col("status") == COMPLETED)
         .select("appointment_id", "patient_id")
     )
-    visits = completed.join(tables["screening"].select("appointment_id", "screening_id"), "appointment_id", "left")
+    screened = completed.join(tables["screening"].select("appointment_id", "screening_id"), "appointment_id", "inner")
+    per_patient = (
+        completed.select("patient_id", "appointment_id", F.lit(None).cast("long").alias("screening_id"))
+        .unionByName(screened.select("patient_id", F.lit(None).cast("long").alias("appointment_id"), "screening_id"))
+        .groupBy("patient_id")
+        .agg(F.count_distinct("appointment_id").alias("n_appts"), F.count_distinct("screening_id").alias("n_scr"))
+    )
     return (
-        patients.join(visits, "patient_id", "left")
+        patients.join(per_patient, "patient_id", "left")
         .groupBy("education_level")
         .agg(
             F.count_distinct("patient_id").alias("patients"),
-            F.count_distinct("appointment_id").alias("appointments"),
-            F.count_distinct("screening_id").alias("screenings_completed"),
+            F.coalesce(F.sum("n_appts"), F.lit(0)).cast("long").alias("appointments"),
+            F.coalesce(F.sum("n_scr"), F.lit(0)).cast("long").alias("screenings_completed"),
         )
         .withColumn(
             "screenings_per_patient",
