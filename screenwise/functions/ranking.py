@@ -43,20 +43,34 @@ def score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def cumulative_below(counts: DataFrame) -> DataFrame:
-    """Add ``pos_below``, ``neg_below`` (strictly lower scores) and totals ``P``, ``N``."""
-    n_distinct = counts.count()
+def cumulative_below(counts: DataFrame, max_distinct: int | None = None) -> DataFrame:
+    """Add ``pos_below``, ``neg_below`` (strictly lower scores) and totals ``P``, ``N``.
+
+    ``max_distinct``, an upper bound on the number of distinct scores known
+    to the caller (the row count, or the size of a score's domain), spares
+    the job that counts them.
+    """
+    n_distinct = max_distinct if max_distinct is not None else counts.count()
     n_buckets = max(1, math.ceil(n_distinct / SCORES_PER_BUCKET))
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        edges = sorted(set(counts.approxQuantile("s", probs, 0.5 / n_buckets)))
-        splits = [-math.inf, *edges, math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(counts)
-        bucketed = bucketed.withColumn("bucket", F.col("_b").cast("int")).drop("_b")
-    else:
-        bucketed = counts.withColumn("bucket", F.lit(0))
-    # The window below spans the bucket totals: one row per bucket.
     everything = Window.partitionBy()
+    if n_buckets == 1:
+        # At most one bucket of distinct scores: a single ordered window over them.
+        below = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+        return counts.select(
+            "s",
+            "pos",
+            "neg",
+            F.coalesce(F.sum("pos").over(below), F.lit(0)).alias("pos_below"),
+            F.coalesce(F.sum("neg").over(below), F.lit(0)).alias("neg_below"),
+            F.sum("pos").over(everything).alias("P"),
+            F.sum("neg").over(everything).alias("N"),
+        )
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    edges = sorted(set(counts.approxQuantile("s", probs, 0.5 / n_buckets)))
+    splits = [-math.inf, *edges, math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(counts)
+    bucketed = bucketed.withColumn("bucket", F.col("_b").cast("int")).drop("_b")
+    # The window below spans the bucket totals: one row per bucket.
     below_bucket = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         bucketed.groupBy("bucket")
@@ -81,13 +95,14 @@ def cumulative_below(counts: DataFrame) -> DataFrame:
     )
 
 
-def ranking_metrics(scored: DataFrame, score: str, label: str) -> DataFrame:
+def ranking_metrics(scored: DataFrame, score: str, label: str, max_distinct: int | None = None) -> DataFrame:
     """One row: ``n_rows, n_positive, auc, average_precision`` of ``score`` against a 0/1 ``label``.
 
     ``auc`` is null when a class is empty; ``average_precision`` is null when
-    there is no positive.  Rows with a null score are ignored.
+    there is no positive.  Rows with a null score are ignored.  ``max_distinct``
+    optionally bounds the number of distinct scores (see :func:`cumulative_below`).
     """
-    cum = cumulative_below(score_counts(scored, score, label))
+    cum = cumulative_below(score_counts(scored, score, label), max_distinct)
     tp = (F.col("P") - F.col("pos_below")).cast("double")
     fp = (F.col("N") - F.col("neg_below")).cast("double")
     totals = cum.agg(
@@ -110,9 +125,9 @@ def ranking_metrics(scored: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, score: str, label: str) -> float | None:
+def roc_auc(scored: DataFrame, score: str, label: str, max_distinct: int | None = None) -> float | None:
     """Exact ROC AUC as a Python float (ties count half)."""
-    row = ranking_metrics(scored, score, label).first()
+    row = ranking_metrics(scored, score, label, max_distinct).first()
     return None if row is None else row["auc"]
 
 

@@ -268,9 +268,14 @@ class FittedModel:
         )
 
 
-def _training_set(rows: DataFrame, encoding: Encoding) -> tuple[DataFrame, int]:
-    """Vectorized, weighted training rows, sized into partitions; also returns the row count."""
-    counts = class_counts(rows)
+def _training_set(
+    rows: DataFrame, encoding: Encoding, counts: dict[int, int] | None = None
+) -> tuple[DataFrame, int]:
+    """Vectorized, weighted training rows, sized into partitions; also returns the row count.
+
+    ``counts`` (rows per label), when the caller knows them, spares a counting job.
+    """
+    counts = counts if counts is not None else class_counts(rows)
     if len(counts) < 2:
         raise ValueError("a no-show model needs both classes among its training rows")
     n = sum(counts.values())
@@ -285,10 +290,12 @@ def _training_set(rows: DataFrame, encoding: Encoding) -> tuple[DataFrame, int]:
     return train.coalesce(max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))), n
 
 
-def fit_logistic_model(rows: DataFrame, tol: float = 1e-10, max_iter: int = 1000) -> FittedModel:
+def fit_logistic_model(
+    rows: DataFrame, tol: float = 1e-10, max_iter: int = 1000, counts: dict[int, int] | None = None
+) -> FittedModel:
     """Fit encoding, balanced weights and the L2-penalized logistic model on ``rows``."""
     enc = fit_encoding(rows)
-    train, n = _training_set(rows, enc)
+    train, n = _training_set(rows, enc, counts)
     total_weight = float(n)  # balanced weights sum to the row count
     lr = LogisticRegression(
         featuresCol="features",
@@ -305,10 +312,10 @@ def fit_logistic_model(rows: DataFrame, tol: float = 1e-10, max_iter: int = 1000
     return FittedModel(enc, lr.fit(train))
 
 
-def fit_tree_model(rows: DataFrame, seed: int = SEED) -> FittedModel:
+def fit_tree_model(rows: DataFrame, seed: int = SEED, counts: dict[int, int] | None = None) -> FittedModel:
     """Fit encoding, balanced weights and the weighted Gini tree on ``rows``."""
     enc = fit_encoding(rows)
-    train, _ = _training_set(rows, enc)
+    train, _ = _training_set(rows, enc, counts)
     dt = DecisionTreeClassifier(
         featuresCol="features",
         labelCol="label",
@@ -381,6 +388,39 @@ def tree_scores(rows: DataFrame, fitted: FittedModel) -> DataFrame:
     return fitted.transform(rows).select("appointment_id", LABEL, "probability")
 
 
+def fold_sizes(counts: dict[int, int], k: int) -> dict[int, dict[int, int]]:
+    """Rows per label in each fold: rank ``r`` of a class goes to fold ``r mod k``."""
+    return {f: {label: (n - f + k - 1) // k for label, n in counts.items()} for f in range(k)}
+
+
+def _fold_fits(rows: DataFrame, k: int, seed: int) -> tuple[DataFrame, list, dict[int, int]]:
+    """Persisted fold assignment and one task per (model, fold): fit outside the fold, AUC inside it."""
+    counts = class_counts(rows)
+    folded = stratified_folds(rows, k, seed).persist()
+    sizes = fold_sizes(counts, k)
+    fits = {"logistic": fit_logistic_model, "tree": fit_tree_model}
+
+    def task(name: str, f: int):
+        def run() -> tuple[str, int, float | None]:
+            train = folded.where(F.col("fold") != f).drop("fold")
+            test = folded.where(F.col("fold") == f).drop("fold")
+            train_counts = {label: counts[label] - sizes[f][label] for label in counts}
+            fitted = fits[name](train, counts=train_counts)
+            n_test = sum(sizes[f].values())
+            auc = ranking_metrics(fitted.transform(test), "probability", LABEL, max_distinct=n_test).first()["auc"]
+            return name, f, (float(auc) if auc is not None else None)
+
+        return run
+
+    return folded, [task(name, f) for f in range(k) for name in fits], counts
+
+
+CV_SCHEMA = StructType(
+    [StructField("model", StringType(), False), StructField("fold", IntegerType(), False),
+     StructField("auc", DoubleType())]
+)
+
+
 def cross_validated_auc(
     rows: DataFrame, k: int = FOLDS, seed: int = SEED, parallelism: int = CV_PARALLELISM
 ) -> DataFrame:
@@ -390,28 +430,13 @@ def cross_validated_auc(
     concurrent Spark jobs.  Only the fitted parameters and one AUC per fit
     reach the Spark driver.
     """
-    folded = stratified_folds(rows, k, seed).persist()
-    fits = {"logistic": fit_logistic_model, "tree": fit_tree_model}
-
-    def one(task: tuple[str, int]) -> tuple[str, int, float | None]:
-        name, f = task
-        train = folded.where(F.col("fold") != f).drop("fold")
-        test = folded.where(F.col("fold") == f).drop("fold")
-        fitted = fits[name](train)
-        auc = ranking_metrics(fitted.transform(test), "probability", LABEL).first()["auc"]
-        return name, f, (float(auc) if auc is not None else None)
-
-    tasks = [(name, f) for f in range(k) for name in fits]
+    folded, tasks, _ = _fold_fits(rows, k, seed)
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(one, tasks))
+            results = list(pool.map(lambda t: t(), tasks))
     finally:
         folded.unpersist()
-    schema = StructType(
-        [StructField("model", StringType(), False), StructField("fold", IntegerType(), False),
-         StructField("auc", DoubleType())]
-    )
-    return rows.sparkSession.createDataFrame(results, schema)
+    return rows.sparkSession.createDataFrame(results, CV_SCHEMA)
 
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
@@ -501,21 +526,28 @@ def train_and_evaluate(rows: DataFrame, k: int = FOLDS, seed: int = SEED) -> Tra
     ``rows`` should be persisted (or a stored table): it is read once per fit.
     """
     spark = rows.sparkSession
-    cv = cross_validated_auc(rows, k, seed)
-    cv_rows = cv.collect()
+    folded, tasks, counts = _fold_fits(rows, k, seed)
+    n = sum(counts.values())
+    try:
+        # The two refits on all rows run alongside the fold fits.
+        with ThreadPoolExecutor(max_workers=CV_PARALLELISM + 2) as pool:
+            lr_job = pool.submit(fit_logistic_model, rows, counts=counts)
+            dt_job = pool.submit(fit_tree_model, rows, counts=counts)
+            cv_rows = list(pool.map(lambda t: t(), tasks))
+            logistic, tree = lr_job.result(), dt_job.result()
+    finally:
+        folded.unpersist()
+    cv = spark.createDataFrame(cv_rows, CV_SCHEMA)
 
     def mean_std(model: str) -> tuple[float, float]:
-        vals = [r["auc"] for r in cv_rows if r["model"] == model]
+        vals = [r[2] for r in cv_rows if r[0] == model]
         mu = sum(vals) / len(vals)
         return mu, math.sqrt(sum((v - mu) ** 2 for v in vals) / len(vals))
 
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        lr_job, dt_job = pool.submit(fit_logistic_model, rows), pool.submit(fit_tree_model, rows)
-        logistic, tree = lr_job.result(), dt_job.result()
     scores = score_appointments(rows, logistic)
-    lr_metrics = ranking_metrics(scores, "probability", LABEL).first()
+    lr_metrics = ranking_metrics(scores, "probability", LABEL, max_distinct=n).first()
     t_scores = tree_scores(rows, tree)
-    dt_metrics = ranking_metrics(t_scores, "probability", LABEL).first()
+    dt_metrics = ranking_metrics(t_scores, "probability", LABEL, max_distinct=n).first()
     lr_mu, lr_sd = mean_std("logistic")
     dt_mu, dt_sd = mean_std("tree")
     metrics = spark.createDataFrame(

@@ -134,7 +134,8 @@ def rule_risk_discrimination(tables: Mapping[str, DataFrame]) -> DataFrame:
     scored = _scored_appointments(tables).select(
         "risk", F.when(F.col("status") == NO_SHOW, 1).otherwise(0).alias("label")
     )
-    return ranking_metrics(scored, "risk", "label")
+    # Clamped whole points give at most MAX_POINTS - MIN_POINTS + 1 distinct risks.
+    return ranking_metrics(scored, "risk", "label", max_distinct=MAX_POINTS - MIN_POINTS + 1)
 
 
 RULE_RISK_DISCRIMINATION_SQL = f"""

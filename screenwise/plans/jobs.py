@@ -12,6 +12,7 @@ Every table is written as a new immutable version (see
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ from ..sources import store
 from ..sources.schema import DATE_COLUMNS, RAW_SCHEMAS
 from ..sources.tables import Tables, load_tables, table_path
 
+# Independent table writes of one job run as concurrent Spark jobs, so small
+# tables do not queue behind each other; each write still uses the whole cluster.
+WRITE_PARALLELISM = 8
+
+
+def run_concurrently(tasks, parallelism: int = WRITE_PARALLELISM) -> list:
+    """Run independent Spark actions from a thread pool; results keep the task order."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 INGEST_SCHEMA = StructType(
     [
         StructField("table", StringType(), False),
@@ -52,8 +64,8 @@ def ingest_tables(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     from the committed output (a Parquet footer read).
     """
     tables = load_tables(spark, source)
-    rows = []
-    for name in RAW_SCHEMAS:
+
+    def one(name: str) -> tuple[str, int, int, int]:
         raw = tables[name]
         dates = DATE_COLUMNS.get(name, ())
         bad = [F.col(c).isNotNull() & parse_date(c).isNull() for c in dates]
@@ -63,8 +75,9 @@ def ingest_tables(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
         path = store.write_version(typed_table(observed, name), f"{out_dir}/{name}")
         metrics = obs.get
         written = spark.read.parquet(path).count()
-        rows.append((name, int(metrics["rows"]), int(written), int(metrics["bad"])))
-    return spark.createDataFrame(rows, INGEST_SCHEMA)
+        return name, int(metrics["rows"]), int(written), int(metrics["bad"])
+
+    return spark.createDataFrame(run_concurrently([lambda n=n: one(n) for n in RAW_SCHEMAS]), INGEST_SCHEMA)
 
 
 def _ingest_sql() -> str:
@@ -86,11 +99,12 @@ INGEST_RAW_TABLES_SQL = _ingest_sql()
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each table (helper columns starting with ``_`` dropped) as a new version; report row counts."""
-    rows = []
-    for name, df in tables.items():
+    def one(name: str, df: DataFrame) -> tuple[str, int]:
         kept = df.select(*[c for c in df.columns if not c.startswith("_")])
         path = store.write_version(kept, f"{out_dir}/{name}")
-        rows.append((name, int(spark.read.parquet(path).count())))
+        return name, int(spark.read.parquet(path).count())
+
+    rows = run_concurrently([lambda n=n, d=d: one(n, d) for n, d in tables.items()])
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
@@ -126,9 +140,13 @@ def run_quality_audit(
 
     Source tables are only read.
     """
-    store.write_version(Q.missingness_report(tables), f"{out_dir}/missingness")
-    store.write_version(Q.referential_integrity_check(tables), f"{out_dir}/orphan_keys")
-    path = store.write_version(Q.qa_summary(tables, as_of), f"{out_dir}/summary")
+    _, _, path = run_concurrently(
+        [
+            lambda: store.write_version(Q.missingness_report(tables), f"{out_dir}/missingness"),
+            lambda: store.write_version(Q.referential_integrity_check(tables), f"{out_dir}/orphan_keys"),
+            lambda: store.write_version(Q.qa_summary(tables, as_of), f"{out_dir}/summary"),
+        ]
+    )
     return spark.read.parquet(path)
 
 
@@ -172,13 +190,14 @@ def refresh_dashboard(spark: SparkSession, tables: Mapping[str, DataFrame], out_
     executor recomputes from committed files rather than from the raw tables.
     """
     master = write_master(spark, tables, f"{out_dir}/master")
-    rows = []
-    for name in DASHBOARD_TABLES:
+
+    def one(name: str) -> tuple[str, int]:
         df = _FROM_MASTER[name](master) if name in _FROM_MASTER else _FROM_TABLES[name](tables)
         obs = Observation(f"dash_{name}")
         store.write_version(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{out_dir}/{name}")
-        rows.append((name, int(obs.get["n"])))
-    return spark.createDataFrame(rows, COUNTS_SCHEMA)
+        return name, int(obs.get["n"])
+
+    return spark.createDataFrame(run_concurrently([lambda n=n: one(n) for n in DASHBOARD_TABLES]), COUNTS_SCHEMA)
 
 
 # --- query forms over a folder of extracts -------------------------------------------------

@@ -23,6 +23,7 @@ from ..operators import master as M
 from ..operators import model as ML
 from ..sources import store
 from ..sources.tables import load_tables, table_path
+from .jobs import run_concurrently
 
 _MASTER_TABLES = ("appointment", "patient", "insurance_type", "clinic_location", "provider", "screening_type",
                   "screening")
@@ -159,12 +160,16 @@ def train_and_evaluate(spark: SparkSession, path: str) -> DataFrame:
     """Train and evaluate both models; save them and write scores, confusion matrix, report and coefficients."""
     model_dir = _model_dir(spark, path)
     result = ML.train_and_evaluate(model_table(spark, path))
-    _save(spark, result.logistic, f"{model_dir}/logistic")
-    _save(spark, result.tree, f"{model_dir}/tree")
-    store.write_version(result.scores, f"{model_dir}/scores")
-    store.write_version(result.tree_scores, f"{model_dir}/tree_scores")
-    store.write_version(result.confusion, f"{model_dir}/confusion_matrix")
-    store.write_version(result.report, f"{model_dir}/classification_report")
-    store.write_version(result.coefficients, f"{model_dir}/coefficients")
-    store.write_version(result.folds, f"{model_dir}/cv_auc")
+    run_concurrently(
+        [
+            lambda: _save(spark, result.logistic, f"{model_dir}/logistic"),
+            lambda: _save(spark, result.tree, f"{model_dir}/tree"),
+            lambda: store.write_version(result.scores, f"{model_dir}/scores"),
+            lambda: store.write_version(result.tree_scores, f"{model_dir}/tree_scores"),
+            lambda: store.write_version(result.confusion, f"{model_dir}/confusion_matrix"),
+            lambda: store.write_version(result.report, f"{model_dir}/classification_report"),
+            lambda: store.write_version(result.coefficients, f"{model_dir}/coefficients"),
+            lambda: store.write_version(result.folds, f"{model_dir}/cv_auc"),
+        ]
+    )
     return result.metrics
