@@ -81,14 +81,18 @@ def read_latest(spark: SparkSession, table_dir: str, before: str | None = None)
     return spark.read.parquet(version_path(table_dir, version))
 
 
+WORK_DIR_CONF = "screenwise.work.dir"
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and streaming checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir`` as set on the session.  Only
-    when the session names none (a local or test session) is a fresh folder
-    created and set as the session's checkpoint directory.
+    It is the session setting ``screenwise.work.dir`` when given (to separate
+    workspaces on one cluster), else the cluster's ``spark.checkpoint.dir``.
+    Only when the session names neither (a local or test session) is a fresh
+    folder created and set as the session's checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
