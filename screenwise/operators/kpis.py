@@ -321,3 +321,55 @@ FOLLOW_UP_OUTCOMES_SQL = """
 SELECT outcome, count(*) AS count FROM follow_up WHERE outcome IS NOT NULL
 GROUP BY outcome ORDER BY count DESC, outcome
 """
+
+
+def no_show_by_age_group(master: DataFrame) -> DataFrame:
+    """No-show rate per age group at the visit, in group order; rows without an age group dropped.
+
+    Shows the age gradient that the rule-based risk assumes (younger patients
+    miss more visits).
+    """
+    return (
+        master.where(F.col("age_group").isNotNull())
+        .groupBy("age_group")
+        .agg(F.count(F.lit(1)).alias("total"), F.sum("no_show").cast("long").alias("no_shows"))
+        .withColumn("no_show_rate", ratio("no_shows", "total"))
+        .orderBy("age_group")
+    )
+
+
+NO_SHOW_BY_AGE_GROUP_SQL = f"""
+WITH {MASTER_CTE}
+SELECT age_group, count(*) AS total, CAST(sum(no_show) AS BIGINT) AS no_shows, sum(no_show) / count(*) AS no_show_rate
+FROM master WHERE age_group IS NOT NULL GROUP BY age_group ORDER BY age_group
+"""
+
+
+def follow_up_delay_by_result(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Follow-up delay per abnormal result value: count, exact median, mean, minimum and maximum.
+
+    Over the non-null delays of :func:`time_to_follow_up`; the exact median's
+    buffer holds one counter per distinct whole-day delay.
+    """
+    d = F.col("days_to_follow_up")
+    return (
+        time_to_follow_up(tables)
+        .where(d.isNotNull())
+        .groupBy("result")
+        .agg(
+            F.count(F.lit(1)).alias("follow_ups"),
+            F.median(d).cast("double").alias("median_days"),
+            F.avg(d).alias("mean_days"),
+            F.min(d).alias("min_days"),
+            F.max(d).alias("max_days"),
+        )
+        .orderBy("result")
+    )
+
+
+FOLLOW_UP_DELAY_BY_RESULT_SQL = f"""
+WITH {TIME_TO_FOLLOW_UP_CTE}
+SELECT result, count(*) AS follow_ups, CAST(quantile_cont(days_to_follow_up, 0.5) AS DOUBLE) AS median_days,
+       avg(days_to_follow_up) AS mean_days, min(days_to_follow_up) AS min_days, max(days_to_follow_up) AS max_days
+FROM time_to_follow_up WHERE days_to_follow_up IS NOT NULL GROUP BY result ORDER BY result
+"""

@@ -131,3 +131,13 @@ def category_domains(spark: SparkSession, path: str) -> DataFrame:
     """Distinct values of the five categorical model inputs."""
     return D.category_domains(load_tables(spark, path))
 
+
+
+def no_show_by_age_group(spark: SparkSession, path: str) -> DataFrame:
+    """No-show rate per age group at the visit."""
+    return K.no_show_by_age_group(_master(spark, path, ["age_group", "no_show"]))
+
+
+def follow_up_delay_by_result(spark: SparkSession, path: str) -> DataFrame:
+    """Follow-up delay statistics per abnormal result value."""
+    return K.follow_up_delay_by_result(load_tables(spark, path))

@@ -1,4 +1,7 @@
-"""Edge cases of the semantic rules: dates, ages, rounding, nulls, duplicates, histograms, ranking."""
+"""Edge cases of the semantic rules: dates, ages, rounding, nulls, duplicates, histograms, ranking.
+
+All rows are made up for the tests.
+"""
 
 from __future__ import annotations
 
