@@ -18,9 +18,21 @@ from .sources import batch_version, before_batch, stream_dir, stream_table
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Upsert one batch into the version committed before it; write and return the new version."""
+    """Upsert one batch into the version committed before it; write and return the new version.
+
+    Only the stored rows whose keys the batch touches take part in the merge;
+    the others pass through an anti join against the batch's distinct keys
+    (a small side that Spark broadcasts when its measured size allows), so the
+    stored table is scanned and rewritten but never re-sorted.
+    """
     previous = store.read_latest(spark, table_dir, before=before_batch(batch_id))
-    merged = current_appointments(batch) if previous is None else upsert_latest(previous, batch)
+    if previous is None:
+        merged = current_appointments(batch)
+    else:
+        incoming = current_appointments(batch.select(*previous.columns))
+        touched = incoming.select("appointment_id")
+        untouched = previous.join(touched, "appointment_id", "left_anti")
+        merged = untouched.unionByName(upsert_latest(previous.join(touched, "appointment_id", "left_semi"), incoming))
     path = store.write_version(merged, table_dir, batch_version(batch_id))
     return spark.read.parquet(path)
 
