@@ -52,3 +52,17 @@ CURRENT_APPOINTMENTS_SQL = """
 SELECT * FROM appointment
 QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY updated_at DESC) = 1
 """
+
+
+def merge_into(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored current table after upserting ``batch``, touching only the batch's keys.
+
+    Stored rows of keys absent from the batch pass through an anti join
+    against the batch's distinct keys (small for an incremental batch, so
+    Spark can broadcast it after measuring it); only the touched keys are
+    re-ranked.  The result equals ``upsert_latest(stored, batch)``.
+    """
+    incoming = current_appointments(batch.select(*stored.columns))
+    touched = incoming.select(KEY)
+    untouched = stored.join(touched, KEY, "left_anti")
+    return untouched.unionByName(upsert_latest(stored.join(touched, KEY, "left_semi"), incoming))

@@ -23,7 +23,7 @@ from ..operators import dashboard as D
 from ..operators import kpis as K
 from ..operators import master as M
 from ..operators import quality as Q
-from ..operators.current import current_appointments, upsert_latest
+from ..operators.current import current_appointments, merge_into
 from ..sources import store
 from ..sources.schema import DATE_COLUMNS, RAW_SCHEMAS
 from ..sources.tables import Tables, load_tables, table_path
@@ -122,7 +122,7 @@ def read_typed(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None
 def write_current_appointments(spark: SparkSession, appointment: DataFrame, table_dir: str) -> DataFrame:
     """Merge the change log into the stored current appointment table (upsert by key)."""
     stored = store.read_latest(spark, table_dir)
-    merged = current_appointments(appointment) if stored is None else upsert_latest(stored, appointment)
+    merged = current_appointments(appointment) if stored is None else merge_into(stored, appointment)
     path = store.write_version(merged, table_dir)
     return spark.read.parquet(path)
 

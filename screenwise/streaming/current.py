@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.current import current_appointments, upsert_latest
+from ..operators.current import current_appointments, merge_into
 from ..sources import store
 from .sources import batch_version, before_batch, stream_dir, stream_table
 
@@ -26,13 +26,7 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id:
     stored table is scanned and rewritten but never re-sorted.
     """
     previous = store.read_latest(spark, table_dir, before=before_batch(batch_id))
-    if previous is None:
-        merged = current_appointments(batch)
-    else:
-        incoming = current_appointments(batch.select(*previous.columns))
-        touched = incoming.select("appointment_id")
-        untouched = previous.join(touched, "appointment_id", "left_anti")
-        merged = untouched.unionByName(upsert_latest(previous.join(touched, "appointment_id", "left_semi"), incoming))
+    merged = current_appointments(batch) if previous is None else merge_into(previous, batch)
     path = store.write_version(merged, table_dir, batch_version(batch_id))
     return spark.read.parquet(path)
 

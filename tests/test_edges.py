@@ -15,7 +15,7 @@ from screenwise.functions.histogram import equal_width_histogram
 from screenwise.functions.ranking import ranking_metrics
 from screenwise.functions.ratios import rounded_mean, rounded_ratio
 from screenwise.operators import quality as Q
-from screenwise.operators.current import current_appointments, upsert_latest
+from screenwise.operators.current import current_appointments, merge_into, upsert_latest
 from screenwise.operators.master import build_master
 from screenwise.operators.risk import risk_tier
 
@@ -141,6 +141,8 @@ def test_current_appointments_keep_the_latest_version_whatever_the_order(spark):
     for first, second in ((a, b), (b, a)):
         merged = upsert_latest(upsert_latest(current_appointments(first), second), second)
         assert {(r[0], r[1]) for r in merged.select("appointment_id", "status").collect()} == want
+        touched_only = merge_into(merge_into(current_appointments(first), second), second)
+        assert sorted(map(tuple, touched_only.collect())) == sorted(map(tuple, merged.collect()))
 
 
 def test_master_fans_out_two_screenings_and_keeps_orphans(spark):
