@@ -45,7 +45,11 @@ def upsert_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     An older version arriving late never overwrites a newer one, and applying
     the same batch twice changes nothing.
     """
-    return current_appointments(current.unionByName(batch.select(*current.columns)))
+    # Both inputs may already be hash-partitioned by the key; an explicit
+    # repartition gives the ranking window one well-defined partitioning
+    # instead of relying on the partitioning the union of them reports.
+    both = current.unionByName(batch.select(*current.columns)).repartition(KEY)
+    return current_appointments(both)
 
 
 CURRENT_APPOINTMENTS_SQL = """
@@ -57,6 +61,9 @@ QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY updated_at DESC)
 def merge_into(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored current table after upserting ``batch``, touching only the batch's keys.
 
+    ``stored`` is the table as read back from storage; write the result before
+    merging the next batch into it.
+
     Stored rows of keys absent from the batch pass through an anti join
     against the batch's distinct keys (small for an incremental batch, so
     Spark can broadcast it after measuring it); only the touched keys are

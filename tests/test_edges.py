@@ -141,7 +141,10 @@ def test_current_appointments_keep_the_latest_version_whatever_the_order(spark):
     for first, second in ((a, b), (b, a)):
         merged = upsert_latest(upsert_latest(current_appointments(first), second), second)
         assert {(r[0], r[1]) for r in merged.select("appointment_id", "status").collect()} == want
-        touched_only = merge_into(merge_into(current_appointments(first), second), second)
+        # Merges read the stored table back between batches; materialize the first result the same way.
+        once = merge_into(current_appointments(first), second)
+        stored = spark.createDataFrame(once.collect(), once.schema)
+        touched_only = merge_into(stored, second)
         assert sorted(map(tuple, touched_only.collect())) == sorted(map(tuple, merged.collect()))
 
 
