@@ -186,6 +186,25 @@ FROM r, s
 FEATURE_MATRIX_SQL = _feature_matrix_sql()
 
 
+def standardize_numeric(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """Numeric features as z-scores with the fitted mean and population deviation (0 read as 1)."""
+    return rows.select(
+        *[c for c in rows.columns if c not in NUMERIC_FEATURES],
+        *[((F.col(c).cast("double") - F.lit(encoding.means[c])) / F.lit(encoding.sds[c])).alias(c)
+          for c in NUMERIC_FEATURES],
+    )
+
+
+def one_hot_encode(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """One 0/1 column ``<column>_<level>`` per fitted level; an unseen level is all zeros."""
+    onehot = [
+        F.when(F.col(c) == lvl, 1.0).otherwise(0.0).alias(f"{c}_{lvl}")
+        for c in CATEGORICAL_FEATURES
+        for lvl in encoding.levels[c]
+    ]
+    return rows.select(*[c for c in rows.columns if c not in CATEGORICAL_FEATURES], *onehot)
+
+
 def class_counts(rows: DataFrame) -> dict[int, int]:
     """Rows per label value (at most two numbers reach the Spark driver)."""
     return {int(r[LABEL]): int(r["n"]) for r in rows.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -382,3 +382,27 @@ SELECT n."table", n.n_rows, CASE WHEN len(coalesce(i.issues, [])) = 0 THEN 'PASS
        coalesce(i.issues, []) AS issues
 FROM n LEFT JOIN i ON i."table" = n."table"
 """
+
+
+def _validate(df: DataFrame, table: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return as_check_rows(table_check_counts(df, table, as_of), table, CHECKS[table])
+
+
+def validate_patients(patient: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Patient checks: null birth date, gender outside F/M/O, under 18, over 100 at ``as_of``."""
+    return _validate(patient, "patient", as_of)
+
+
+def validate_appointments(appointment: DataFrame) -> DataFrame:
+    """Appointment checks: status outside the domain (null included), null date, negative lead time."""
+    return _validate(appointment, "appointment")
+
+
+def validate_screenings(screening: DataFrame) -> DataFrame:
+    """Screening checks: result outside the domain, null date, surplus rows per appointment."""
+    return _validate(screening, "screening")
+
+
+def validate_follow_ups(follow_up: DataFrame) -> DataFrame:
+    """Follow-up checks: surplus rows per screening, null date."""
+    return _validate(follow_up, "follow_up")

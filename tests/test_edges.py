@@ -230,3 +230,13 @@ def test_audit_constraints_counts_every_declared_constraint(spark):
     audit = {(r[0], r[1]): r[2] for r in Q.audit_constraints(fixture).collect()}
     assert len(audit) == 39
     assert all(v == 0 for v in audit.values())
+
+
+def test_per_table_validators_match_the_combined_counts(spark):
+    fixture = small_fixture(spark)
+    combined = {(r[0], r[1]): r[2] for r in Q.validation_counts(fixture).collect()}
+    parts = (
+        Q.validate_patients(fixture["patient"]).collect() + Q.validate_appointments(fixture["appointment"]).collect()
+        + Q.validate_screenings(fixture["screening"]).collect() + Q.validate_follow_ups(fixture["follow_up"]).collect()
+    )
+    assert {(r[0], r[1]): r[2] for r in parts} == combined

@@ -181,3 +181,12 @@ def test_scoring_records_handles_nulls_and_unseen_levels(spark, rows):
     coef = dict(zip(fitted.encoding.feature_names, fitted.model.coefficients.toArray()))
     logit = math.log(got[3]["probability"] / (1 - got[3]["probability"]))
     assert logit - math.log(p2 / (1 - p2)) == pytest.approx(coef["coverage_type_Private"], abs=1e-9)
+
+
+def test_standardize_and_one_hot_helpers_match_the_feature_vector(spark, rows):
+    enc = ML.fit_encoding(rows)
+    wide = ML.one_hot_encode(ML.standardize_numeric(rows, enc), enc)
+    names = enc.feature_names
+    first = wide.orderBy("appointment_id").select(*names).first()
+    vec = ML.feature_matrix(rows.orderBy("appointment_id"), enc).first()["features"]
+    assert list(first) == pytest.approx(vec)
