@@ -14,11 +14,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.dates import parse_date
+from ..functions.ratios import count_where
 from ..operators import dashboard as D
 from ..operators import kpis as K
 from ..operators import master as M
@@ -59,23 +60,21 @@ def typed_table(raw: DataFrame, name: str) -> DataFrame:
 def ingest_tables(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Read the nine extracts with declared schemas, write typed tables, report per table.
 
-    Row counts and unparseable dates are gathered by an ``Observation`` on the
-    write itself, so each table is scanned once.  ``rows_written`` is counted
-    from the committed output (a Parquet footer read).
+    ``rows_read`` and ``bad_dates`` come from an aggregation over the raw
+    table and ``rows_written`` from the committed output (a Parquet footer
+    read), so the report stays exact even when tasks or stages are retried
+    after an executor loss.  The nine tables are processed concurrently.
     """
     tables = load_tables(spark, source)
 
     def one(name: str) -> tuple[str, int, int, int]:
         raw = tables[name]
-        dates = DATE_COLUMNS.get(name, ())
-        bad = [F.col(c).isNotNull() & parse_date(c).isNull() for c in dates]
-        bad_total = sum((F.sum(b.cast("long")) for b in bad), F.lit(0).cast("long")) if bad else F.lit(0).cast("long")
-        obs = Observation(f"ingest_{name}")
-        observed = raw.observe(obs, F.count(F.lit(1)).alias("rows"), F.coalesce(bad_total, F.lit(0)).alias("bad"))
-        path = store.write_version(typed_table(observed, name), f"{out_dir}/{name}")
-        metrics = obs.get
+        bad = [count_where(F.col(c).isNotNull() & parse_date(c).isNull()) for c in DATE_COLUMNS.get(name, ())]
+        bad_total = sum(bad[1:], bad[0]) if bad else F.lit(0).cast("long")
+        path = store.write_version(typed_table(raw, name), f"{out_dir}/{name}")
+        stats = raw.agg(F.count(F.lit(1)).alias("rows"), bad_total.alias("bad")).first()
         written = spark.read.parquet(path).count()
-        return name, int(metrics["rows"]), int(written), int(metrics["bad"])
+        return name, int(stats["rows"]), int(written), int(stats["bad"])
 
     return spark.createDataFrame(run_concurrently([lambda n=n: one(n) for n in RAW_SCHEMAS]), INGEST_SCHEMA)
 
@@ -193,9 +192,8 @@ def refresh_dashboard(spark: SparkSession, tables: Mapping[str, DataFrame], out_
 
     def one(name: str) -> tuple[str, int]:
         df = _FROM_MASTER[name](master) if name in _FROM_MASTER else _FROM_TABLES[name](tables)
-        obs = Observation(f"dash_{name}")
-        store.write_version(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{out_dir}/{name}")
-        return name, int(obs.get["n"])
+        path = store.write_version(df, f"{out_dir}/{name}")
+        return name, int(spark.read.parquet(path).count())
 
     return spark.createDataFrame(run_concurrently([lambda n=n: one(n) for n in DASHBOARD_TABLES]), COUNTS_SCHEMA)
 
