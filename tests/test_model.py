@@ -159,11 +159,9 @@ def test_confusion_matrix_and_report(spark, rows):
     assert report["1"]["precision"] == pytest.approx(tp / (tp + fp))
     assert report["accuracy"]["precision"] == pytest.approx((cm[(0, 0)] + tp) / 600)
     assert report["macro avg"]["support"] == 600
-    none_pred = spark.createDataFrame([(0, 0, 0), (1, 0, 0)], "label int, prediction int, n long")
     zero = {r["class"]: r for r in ML.classification_report(ML.confusion_matrix(
         spark.createDataFrame([(0, 0), (1, 0)], "no_show int, prediction int"))).collect()}
     assert zero["1"]["precision"] == 0.0 and zero["1"]["f1"] == 0.0
-    del none_pred
 
 
 def test_scoring_records_handles_nulls_and_unseen_levels(spark, rows):
