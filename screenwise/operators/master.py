@@ -9,9 +9,11 @@ nulls.  Derived columns: fractional age at the visit, age group, month, year and
 Every dimension is unique on its key, so a left join to it never changes the
 row count.  :func:`build_master` therefore joins only the dimensions that the
 requested columns need; the screening join, which can fan rows out, is always
-made.  Join order is chosen for partition reuse: the current-version aggregate
+made.  Join order is chosen for partition reuse: the current-version merge
 leaves rows hash-partitioned by ``appointment_id``, which the screening join
-reuses without a second exchange of the fact side.  Fixed-size lookups
+reuses without a second exchange of the fact side.  That join is written as an
+inner join plus the appointments without a screening, so a hot appointment
+(very many screening rows) can be split by AQE.  Fixed-size lookups
 (insurance plans, screening types) are broadcast explicitly; locations,
 providers and patients grow with the data, so Spark chooses between broadcast
 and sort-merge from their measured size, and AQE splits skewed keys (a large
