@@ -110,6 +110,9 @@ def _left_join_fanning_out(left: DataFrame, right: DataFrame, key: str) -> DataF
     come from an anti join against the right side's distinct keys, which are
     combined map-side before the shuffle.
     """
+    # The key is never null; stating it up front makes both branches read the
+    # same left plan, so Spark reuses its exchange instead of shuffling it twice.
+    left = left.where(F.col(key).isNotNull())
     matched = left.join(right, key, "inner")
     right_keys = right.select(key).distinct()
     missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
