@@ -71,5 +71,7 @@ def merge_into(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """
     incoming = current_appointments(batch.select(*stored.columns))
     touched = incoming.select(KEY)
+    # Keys are never null; saying so lets the semi and anti joins share one exchange of the stored table.
+    stored = stored.where(F.col(KEY).isNotNull())
     untouched = stored.join(touched, KEY, "left_anti")
     return untouched.unionByName(upsert_latest(stored.join(touched, KEY, "left_semi"), incoming))

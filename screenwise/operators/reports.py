@@ -168,10 +168,11 @@ def screenings_per_patient(tables: Mapping[str, DataFrame]) -> DataFrame:
     visits is combined before the shuffle instead of meeting the patient table
     as raw rows.
     """
-    patients = tables["patient"].select("patient_id", "education_level").distinct()
+    # Hash by patient once: that satisfies both the de-duplication and the join below.
+    patients = tables["patient"].select("patient_id", "education_level").repartition("patient_id").distinct()
     completed = (
         current_appointments(tables["appointment"], ["patient_id", "status"])
-        .where(F.col("status") == COMPLETED)
+        .where((F.col("status") == COMPLETED) & F.col("appointment_id").isNotNull())
         .select("appointment_id", "patient_id")
     )
     screened = completed.join(tables["screening"].select("appointment_id", "screening_id"), "appointment_id", "inner")

@@ -48,6 +48,8 @@ def apply_batch(
     incoming = current_appointments(batch.select(*_APPOINTMENT_COLUMNS)).persist()
     try:
         touched = incoming.select("appointment_id")
+        # Keys are never null; saying so lets the semi and anti joins share one exchange of the table.
+        previous = previous.where(F.col("appointment_id").isNotNull())
         old = previous.join(touched, "appointment_id", "left_semi")
         new = upsert_latest(old, incoming)
         current = previous.join(touched, "appointment_id", "left_anti").unionByName(new)
