@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_date
@@ -373,3 +373,47 @@ SELECT result, count(*) AS follow_ups, CAST(quantile_cont(days_to_follow_up, 0.5
        avg(days_to_follow_up) AS mean_days, min(days_to_follow_up) AS min_days, max(days_to_follow_up) AS max_days
 FROM time_to_follow_up WHERE days_to_follow_up IS NOT NULL GROUP BY result ORDER BY result
 """
+
+
+# Lead-time bands (booking to visit, days): right-closed upper edges and their labels, zero-padded so the
+# labels sort in band order; other known lead times (zero, negative or beyond 90) fall in 'other'.
+LEAD_TIME_BANDS = ((7, "01-07"), (14, "08-14"), (30, "15-30"), (60, "31-60"), (90, "61-90"))
+OTHER_LEAD_TIME = "other"
+
+
+def lead_time_band(days: Column | str) -> Column:
+    """Band label of a lead time; null when the lead time is null."""
+    d = F.col(days) if isinstance(days, str) else days
+    expr, lower = None, 0
+    for upper, label in LEAD_TIME_BANDS:
+        cond = (d > lower) & (d <= upper)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+        lower = upper
+    return F.when(d.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(OTHER_LEAD_TIME))
+
+
+def no_show_by_lead_time(master: DataFrame) -> DataFrame:
+    """No-show rate per lead-time band over master rows with a known lead time, in band order."""
+    return (
+        master.where(F.col("lead_time_days").isNotNull())
+        .groupBy(lead_time_band("lead_time_days").alias("lead_time_band"))
+        .agg(F.count(F.lit(1)).alias("total"), F.sum("no_show").cast("long").alias("no_shows"))
+        .withColumn("no_show_rate", ratio("no_shows", "total"))
+        .orderBy("lead_time_band")
+    )
+
+
+def _lead_time_band_sql(col: str) -> str:
+    cases, lower = [], 0
+    for upper, label in LEAD_TIME_BANDS:
+        cases.append(f"WHEN {col} > {lower} AND {col} <= {upper} THEN '{label}'")
+        lower = upper
+    return f"(CASE WHEN {col} IS NULL THEN NULL {' '.join(cases)} ELSE '{OTHER_LEAD_TIME}' END)"
+
+
+NO_SHOW_BY_LEAD_TIME_SQL = f"""
+WITH {MASTER_CTE}
+SELECT {_lead_time_band_sql("lead_time_days")} AS lead_time_band, count(*) AS total,
+       CAST(sum(no_show) AS BIGINT) AS no_shows, sum(no_show) / count(*) AS no_show_rate
+FROM master WHERE lead_time_days IS NOT NULL GROUP BY 1 ORDER BY 1
+"""

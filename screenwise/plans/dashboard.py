@@ -141,3 +141,8 @@ def no_show_by_age_group(spark: SparkSession, path: str) -> DataFrame:
 def follow_up_delay_by_result(spark: SparkSession, path: str) -> DataFrame:
     """Follow-up delay statistics per abnormal result value."""
     return K.follow_up_delay_by_result(load_tables(spark, path))
+
+
+def no_show_by_lead_time(spark: SparkSession, path: str) -> DataFrame:
+    """No-show rate per lead-time band."""
+    return K.no_show_by_lead_time(_master(spark, path, ["lead_time_days", "no_show"]))

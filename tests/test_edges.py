@@ -240,3 +240,12 @@ def test_per_table_validators_match_the_combined_counts(spark):
         + Q.validate_screenings(fixture["screening"]).collect() + Q.validate_follow_ups(fixture["follow_up"]).collect()
     )
     assert {(r[0], r[1]): r[2] for r in parts} == combined
+
+
+def test_lead_time_bands_are_right_closed(spark):
+    from screenwise.operators.kpis import lead_time_band
+
+    df = spark.createDataFrame([(v,) for v in [1, 7, 8, 14, 30, 31, 60, 90, 91, 0, -3, None]], "d int")
+    got = [r[0] for r in df.select(lead_time_band("d")).collect()]
+    assert got == ["01-07", "01-07", "08-14", "08-14", "15-30", "31-60", "31-60", "61-90", "other", "other", "other",
+                   None]

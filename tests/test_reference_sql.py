@@ -59,6 +59,7 @@ CASES = {
     "follow_up_outcomes": (dashboard.follow_up_outcomes, OK.FOLLOW_UP_OUTCOMES_SQL),
     "no_show_by_age_group": (dashboard.no_show_by_age_group, OK.NO_SHOW_BY_AGE_GROUP_SQL),
     "follow_up_delay_by_result": (dashboard.follow_up_delay_by_result, OK.FOLLOW_UP_DELAY_BY_RESULT_SQL),
+    "no_show_by_lead_time": (dashboard.no_show_by_lead_time, OK.NO_SHOW_BY_LEAD_TIME_SQL),
     "prepare_features": (model.prepare_features, OML.PREPARE_FEATURES_SQL),
     "feature_matrix": (model.feature_matrix, OML.FEATURE_MATRIX_SQL),
     "balanced_weights": (model.balanced_weights, OML.BALANCED_WEIGHTS_SQL),
