@@ -88,20 +88,36 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and streaming checkpoints.
 
     It is the session setting ``screenwise.work.dir`` when given (to separate
-    workspaces on one cluster), else the cluster's ``spark.checkpoint.dir``.
-    Only when the session names neither (a local or test session) is a fresh
-    folder created and set as the session's checkpoint directory.
+    workspaces on one cluster), else the cluster's ``spark.checkpoint.dir``, else
+    a folder in the user's home on the cluster's default file system.  A local
+    session without settings gets a fresh temporary folder.  On a cluster whose
+    default file system is each machine's own disk there is no such folder, so the
+    call fails and asks for the setting.
     """
     root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext._jsc.sc()
+    if not root and context.getCheckpointDir().isDefined():
+        root = context.getCheckpointDir().get()
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        root = tempfile.mkdtemp(prefix="screenwise-run-")
+        fs, _ = _hadoop_path(spark, ".")
+        if fs.getUri().getScheme() != "file":
+            root = f"{fs.getHomeDirectory().toString()}/screenwise"
+        elif context.isLocal():
+            root = tempfile.mkdtemp(prefix="screenwise-run-")
+        else:
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that lost executors cost no recomputation."""
+    context = df.sparkSession.sparkContext
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the files under ``paths`` (names, sizes, modification times).
 
