@@ -46,9 +46,10 @@ def exact_copies(docs: DataFrame, salts: int = 16, digest: Callable[[Column], Co
     copies = materialize(_copies(rows, salts))
     shared = copies.where("texts = 1").select(F.col("digest").alias("of"), "keep_id", "group_size")
     clashing = copies.where("texts > 1").select(F.col("digest").alias("of"))
-    columns = ["doc_id", "keep_id", "group_size", (F.col("keep_id").eqNullSafe(F.col("doc_id"))).alias("kept"), sha256(F.col("text")).alias("text_sha256")]
+    rows = rows.withColumn("text_sha256", sha256(F.col("text")))
     if clashing.isEmpty():
-        judged = rows.join(shared, rows["digest"] == shared["of"], "left")
+        digests = rows.drop("text")  # so that texts aren't shuffled again
+        judged = digests.join(shared, digests["digest"] == shared["of"], "left")
     else:  # different texts with one digest: these few are told apart by their texts alone
         apart = rows.join(clashing, rows["digest"] == clashing["of"], "left_semi")
         by_text = apart.groupBy(F.col("text").alias("same")).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -60,7 +61,7 @@ def exact_copies(docs: DataFrame, salts: int = 16, digest: Callable[[Column], Co
     return judged.withColumns({
         "keep_id": F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")),
         "group_size": F.coalesce("group_size", F.lit(1).cast("long")),
-    }).select(*columns)
+    }).select("doc_id", "keep_id", "group_size", F.col("keep_id").eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
