@@ -30,7 +30,7 @@ BLOCK_CHARS = 1 << 18
 BLOCK_WORDS = 1 << 16
 LONG_WORD = 200
 #: Words whose encoding a task remembers; when there are more, it starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
 
 
 def _short_range_word() -> re.Pattern[str]:

@@ -69,7 +69,7 @@ def codewords(languages: int, seed: int = 11) -> np.ndarray:
     """
     if languages <= 5:
         columns = [(1, *signs) for signs in itertools.product((1, -1), repeat=max(0, languages - 1)) if -1 in signs]
-        return np.array(columns, dtype=np.int8).T.reshape(languages, -1)
+        return np.array(columns, dtype=np.int8).reshape(len(columns), languages).T
     draw, length = np.random.default_rng(seed), max(15, int(10 * np.log2(languages)))
     tries = [draw.choice(np.array([1, -1], dtype=np.int8), (languages, length)) for _ in range(50)]
     apart = [(length - (t.astype(int) @ t.T)[~np.eye(languages, dtype=bool)]).min() for t in tries]
