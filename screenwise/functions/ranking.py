@@ -51,22 +51,10 @@ def cumulative_below(counts: DataFrame, max_distinct: int | None = None) -> Data
     the job that counts them.
     """
     n_distinct = max_distinct if max_distinct is not None else counts.count()
-    n_buckets = max(1, math.ceil(n_distinct / SCORES_PER_BUCKET))
+    n_buckets = max(2, math.ceil(n_distinct / SCORES_PER_BUCKET))
     everything = Window.partitionBy()
-    if n_buckets == 1:
-        # At most one bucket of distinct scores: a single ordered window over them.
-        below = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-        return counts.select(
-            "s",
-            "pos",
-            "neg",
-            F.coalesce(F.sum("pos").over(below), F.lit(0)).alias("pos_below"),
-            F.coalesce(F.sum("neg").over(below), F.lit(0)).alias("neg_below"),
-            F.sum("pos").over(everything).alias("P"),
-            F.sum("neg").over(everything).alias("N"),
-        )
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = sorted(set(counts.approxQuantile("s", probs, 0.5 / n_buckets)))
+    edges = sorted(set(counts.approxQuantile("s", probs, 0.5 / n_buckets))) or [0.0]
     splits = [-math.inf, *edges, math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(counts)
     bucketed = bucketed.withColumn("bucket", F.col("_b").cast("int")).drop("_b")

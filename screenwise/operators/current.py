@@ -39,39 +39,28 @@ def current_appointments(appointment: DataFrame, columns: Iterable[str] | None =
     return out if columns is None else out.select(*wanted)
 
 
-def upsert_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into ``current`` by key: a newer version replaces an older one.
+def merge_into(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The current table after upserting ``batch``: a newer version replaces the stored one.
 
-    An older version arriving late never overwrites a newer one, and applying
-    the same batch twice changes nothing.
+    ``stored`` has one row per key; ``batch`` may hold any versions, which are
+    reduced to the latest before they are shuffled.  An older version arriving
+    late never overwrites a newer one, and applying the same batch twice changes
+    nothing.  One outer join does the merge, so the result can go straight into
+    the next merge.
     """
-    # Both inputs may already be hash-partitioned by the key; an explicit
-    # repartition gives the ranking window one well-defined partitioning
-    # instead of relying on the partitioning the union of them reports.
-    both = current.unionByName(batch.select(*current.columns)).repartition(KEY)
-    return current_appointments(both)
+    incoming = current_appointments(batch.select(*stored.columns))
+    incoming = incoming.select(*[F.col(c).alias(f"new_{c}") for c in stored.columns])
+    newer = stored[KEY].isNull() | (F.col(f"new_{VERSION}") > stored[VERSION])
+    merged = stored.join(incoming, stored[KEY] == F.col(f"new_{KEY}"), "full")
+    return merged.select(*[F.when(newer, F.col(f"new_{c}")).otherwise(stored[c]).alias(c) for c in stored.columns])
+
+
+def upsert_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """:func:`merge_into` for a table that may still hold several versions of a key."""
+    return merge_into(current_appointments(current), batch)
 
 
 CURRENT_APPOINTMENTS_SQL = """
 SELECT * FROM appointment
 QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY updated_at DESC) = 1
 """
-
-
-def merge_into(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored current table after upserting ``batch``, touching only the batch's keys.
-
-    ``stored`` is the table as read back from storage; write the result before
-    merging the next batch into it.
-
-    Stored rows of keys absent from the batch pass through an anti join
-    against the batch's distinct keys (small for an incremental batch, so
-    Spark can broadcast it after measuring it); only the touched keys are
-    re-ranked.  The result equals ``upsert_latest(stored, batch)``.
-    """
-    incoming = current_appointments(batch.select(*stored.columns))
-    touched = incoming.select(KEY)
-    # Keys are never null; saying so lets the semi and anti joins share one exchange of the stored table.
-    stored = stored.where(F.col(KEY).isNotNull())
-    untouched = stored.join(touched, KEY, "left_anti")
-    return untouched.unionByName(upsert_latest(stored.join(touched, KEY, "left_semi"), incoming))

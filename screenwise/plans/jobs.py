@@ -214,7 +214,7 @@ def ingest_raw_tables(spark: SparkSession, path: str) -> DataFrame:
 
 def current_appointment_table(spark: SparkSession, path: str) -> DataFrame:
     """Merge the appointment change log into the current appointment table and return the stored copy."""
-    table_dir = _job_dir(spark, "current_appointment", path, ("appointment",))
+    table_dir = store.growing_dir(spark, "current_appointment", [table_path(path, "appointment")])
     return write_current_appointments(spark, Tables(spark, path)["appointment"], table_dir)
 
 

@@ -31,7 +31,7 @@ _DONE = "done/_SUCCESS"
 
 
 def _model_dir(spark: SparkSession, path: str) -> str:
-    key = store.input_fingerprint(spark, [table_path(path, t) for t in _MASTER_TABLES])
+    key = f"{store.input_fingerprint(spark, [table_path(path, t) for t in _MASTER_TABLES])}-{ML.settings_key()}"
     return f"{store.work_root(spark)}/screenwise/model/{key}"
 
 
@@ -47,7 +47,7 @@ def model_table(spark: SparkSession, path: str) -> DataFrame:
 
 def _save(spark: SparkSession, fitted: ML.FittedModel, model_dir: str) -> None:
     enc = fitted.encoding
-    version = store.version_path(model_dir, store.new_version_name())
+    version = store.version_path(model_dir, store.next_version(spark, model_dir))
     fitted.model.write().save(f"{version}/model")
     payload = json.dumps({"means": enc.means, "sds": enc.sds, "levels": enc.levels})
     spark.createDataFrame([(payload,)], "encoding string").write.parquet(f"{version}/encoding")

@@ -5,17 +5,18 @@ a complete Parquet table committed by Spark's ``_SUCCESS`` marker.  Writing
 never deletes: a new version is added and readers take the newest committed
 one, so replacing a table is atomic for readers, a failed write leaves the
 previous version current, and a retried write lands in a fresh folder.
-Version names sort in time order (a zero-padded sequence or timestamp first,
-then a unique suffix so concurrent or repeated attempts never collide).
+Versions are numbered: a name is a zero-padded number, one above the highest
+present, then a unique suffix so that repeated attempts never collide.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -60,15 +61,21 @@ def version_path(table_dir: str, version: str) -> str:
     return f"{table_dir.rstrip('/')}/v={version}"
 
 
-def new_version_name(sequence: int | None = None) -> str:
-    """A fresh version name: a sortable prefix (sequence or clock) and a unique suffix."""
-    prefix = f"{sequence:012d}" if sequence is not None else time.strftime("%Y%m%d%H%M%S") + f"{time.time_ns() % 10**9:09d}"
-    return f"{prefix}-{uuid.uuid4().hex[:12]}"
+def version_name(number: int) -> str:
+    """A fresh version name that sorts by ``number``; the suffix keeps repeated attempts apart."""
+    return f"{number:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def next_version(spark: SparkSession, table_dir: str) -> str:
+    """A name that sorts behind every version present, committed or not."""
+    fs, p = _hadoop_path(spark, table_dir)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return version_name(1 + max((int(n[2:].split("-")[0]) for n in names if n.startswith("v=")), default=-1))
 
 
 def write_version(df: DataFrame, table_dir: str, version: str | None = None) -> str:
     """Write ``df`` as a new committed version of the table; returns its path."""
-    path = version_path(table_dir, version or new_version_name())
+    path = version_path(table_dir, version or next_version(df.sparkSession, table_dir))
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -118,21 +125,40 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Path, length and modification time of all files under ``paths``, listed by Spark."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select("path", "length", F.col("modificationTime").cast("string").alias("modified"))
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the files under ``paths`` (names, sizes, modification times).
+    """A short digest of the files under ``paths`` (names, lengths, modification times).
 
     It identifies a snapshot of the input, so derived artifacts such as fitted
     models can be reused exactly when their input has not changed.
     """
-    import hashlib
-
-    digest = hashlib.sha1()
-    for path in sorted(paths):
-        fs, p = _hadoop_path(spark, path)
-        files = fs.listFiles(p, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        digest.update(("\n".join(sorted(entries)) + "\n").encode())
-    return digest.hexdigest()[:16]
+    digest = F.expr("hex(bit_xor(xxhash64(path, length, modified)))")
+    count, total = list_files(spark, paths).agg(F.count("*"), digest).first()
+    return f"{count}-{(total or '0').lower()}"
+
+
+def growing_dir(spark: SparkSession, job: str, growing: list[str], fixed: list[str] | None = None) -> str:
+    """The folder in which a job goes on as files are added to its ``growing`` inputs.
+
+    It stays the same while all files seen at earlier calls are there unchanged.
+    When one was replaced or removed, or anything about the ``fixed`` inputs
+    changed, what the job has stored no longer fits and it starts in a new folder.
+    """
+    name = hashlib.sha256("\n".join([job, *growing]).encode()).hexdigest()[:16]
+    base = f"{work_root(spark)}/screenwise/{job}/{name}"
+    now = list_files(spark, growing)
+    if fixed:
+        key = f"fixed inputs {input_fingerprint(spark, fixed)}"
+        now = now.union(spark.range(1).select(F.lit(key), F.lit(0).cast("long"), F.lit("")))
+    seen, run = read_latest(spark, f"{base}/inputs"), 0
+    if seen is not None:
+        run = seen.agg(F.max("run")).first()[0] or 0
+        if not seen.join(now, ["path", "length", "modified"], "left_anti").isEmpty():
+            run += 1
+    write_version(now.withColumn("run", F.lit(run)), f"{base}/inputs")
+    return f"{base}/run-{run}"

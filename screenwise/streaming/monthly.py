@@ -104,8 +104,8 @@ def read_monthly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
 def monthly_volume_stream(spark: SparkSession, path: str) -> DataFrame:
     """Drain the appointment stream through the incremental monthly counts and return them."""
     base = stream_dir(
-        spark, "monthly_volume", path,
-        ("appointment", "patient", "insurance_type", "clinic_location", "provider", "screening_type", "screening"),
+        spark, "monthly_volume", path, ("appointment",),
+        fixed=("patient", "insurance_type", "clinic_location", "provider", "screening_type", "screening"),
     )
     query = start_monthly_volume(spark, path, f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()

@@ -1,8 +1,8 @@
 """Streaming reads of the extracts and exactly-once versioned sinks.
 
-A table folder (``<root>/<name>.parquet/``) is streamed as-is; a single-file
-extract is streamed from its parent folder, filtered to its file name, so new
-files landing under the same name pattern are picked up in arrival order.
+A table folder (``<root>/<name>.parquet/``) is streamed as-is, and files added to it
+are picked up in arrival order.  An extract that is a single file is streamed from
+its parent folder, filtered to its name.
 
 Sinks write each micro-batch's result as a new version named by the batch id
 (see :mod:`screenwise.sources.store`).  A replayed batch (after a driver or
@@ -41,7 +41,7 @@ def stream_table(
 
 def batch_version(batch_id: int) -> str:
     """A fresh version name sorting by micro-batch id."""
-    return store.new_version_name(sequence=batch_id)
+    return store.version_name(batch_id)
 
 
 def before_batch(batch_id: int) -> str:
@@ -49,7 +49,9 @@ def before_batch(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def stream_dir(spark: SparkSession, job: str, source_root: str, tables: tuple[str, ...]) -> str:
-    """Stable work folder of a streaming job over one source, for checkpoints and sinks."""
-    key = store.input_fingerprint(spark, [table_path(source_root, t) for t in tables])
-    return f"{store.work_root(spark)}/screenwise/streams/{job}/{key}"
+def stream_dir(
+    spark: SparkSession, job: str, source_root: str, tables: tuple[str, ...], fixed: tuple[str, ...] = ()
+) -> str:
+    """Work folder of a streaming job over one source, for checkpoints and sinks; kept while ``tables`` only grow."""
+    paths = [table_path(source_root, t) for t in tables]
+    return store.growing_dir(spark, f"streams/{job}", paths, [table_path(source_root, t) for t in fixed])

@@ -84,7 +84,7 @@ def read_validation_counts(spark: SparkSession, source_root: str, out_dir: str,
 
 def validation_counts_stream(spark: SparkSession, path: str) -> DataFrame:
     """Drain the three streams and return the twelve QA counts."""
-    base = stream_dir(spark, "validation_counts", path, ("patient", *STREAMED))
+    base = stream_dir(spark, "validation_counts", path, STREAMED)
     for query in start_validation_streams(spark, path, f"{base}/out", f"{base}/checkpoint"):
         query.awaitTermination()
     return read_validation_counts(spark, path, f"{base}/out")

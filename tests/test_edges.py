@@ -18,15 +18,17 @@ from screenwise.operators import quality as Q
 from screenwise.operators.current import current_appointments, merge_into, upsert_latest
 from screenwise.operators.master import build_master
 from screenwise.operators.risk import risk_tier
+from screenwise.plans import jobs
+from screenwise.sources import store
 
 from .fixtures import frame, small_fixture, tables
 
 
 def test_parse_date_accepts_only_trimmed_real_iso_days(spark):
-    texts = [" 2023-01-05 ", "2023-02-30", "12/31/2022", "unknown", "", None, "2023-1-5", "2024-02-29"]
+    texts = [" 2023-01-05 ", "2023-01-05\n", "2023-02-30", "12/31/2022", "unknown", "", None, "2023-1-5", "2024-02-29"]
     df = spark.createDataFrame([(x,) for x in texts], "t string")
     got = [r[0] for r in df.select(parse_date("t")).collect()]
-    assert got == [dt.date(2023, 1, 5), None, None, None, None, None, None, dt.date(2024, 2, 29)]
+    assert got == [dt.date(2023, 1, 5), None, None, None, None, None, None, None, dt.date(2024, 2, 29)]
 
 
 def test_completed_years_counts_29_february_birthdays_from_1_march(spark):
@@ -139,13 +141,41 @@ def test_current_appointments_keep_the_latest_version_whatever_the_order(spark):
     # Upserting batches in any order, or twice, ends in the same table.
     a, b = frame(spark, "appointment", rows[1:2] + rows[3:]), frame(spark, "appointment", rows[:1] + rows[2:3])
     for first, second in ((a, b), (b, a)):
-        merged = upsert_latest(upsert_latest(current_appointments(first), second), second)
+        merged = upsert_latest(upsert_latest(first, second), second)
         assert {(r[0], r[1]) for r in merged.select("appointment_id", "status").collect()} == want
-        # Merges read the stored table back between batches; materialize the first result the same way.
-        once = merge_into(current_appointments(first), second)
-        stored = spark.createDataFrame(once.collect(), once.schema)
-        touched_only = merge_into(stored, second)
-        assert sorted(map(tuple, touched_only.collect())) == sorted(map(tuple, merged.collect()))
+        chained = merge_into(merge_into(current_appointments(first), second), second)
+        assert sorted(map(tuple, chained.collect()), key=str) == sorted(map(tuple, merged.collect()), key=str)
+
+
+def test_three_batches_merged_in_a_row_keep_every_appointment_once(spark, data_root, tmp_path):
+    log = spark.read.parquet(f"{data_root}/sf0.01/appointment.parquet")
+    parts = [log.where(F.pmod(F.xxhash64("appointment_id", "updated_at"), F.lit(3)) == i) for i in range(3)]
+    expected = sorted(r[0] for r in log.select("appointment_id").distinct().collect())
+    chained = merge_into(merge_into(current_appointments(parts[0]), parts[1]), parts[2])
+    assert sorted(r[0] for r in chained.select("appointment_id").collect()) == expected
+    for part in parts:
+        stored = jobs.write_current_appointments(spark, part, str(tmp_path / "table"))
+    assert sorted(r[0] for r in stored.select("appointment_id").collect()) == expected
+    names = store.committed_versions(spark, str(tmp_path / "table"))
+    assert [int(name.split("-")[0]) for name in names] == [0, 1, 2]
+
+
+def test_growing_inputs_keep_their_folder_until_a_file_is_replaced(spark, tmp_path):
+    source, fixed = tmp_path / "growing", str(tmp_path / "fixed")
+    spark.range(3).coalesce(1).write.parquet(str(source))
+    spark.range(1).write.parquet(fixed)
+
+    def folder():
+        return store.growing_dir(spark, f"job of {tmp_path.name}", [str(source)], [fixed])
+
+    first = folder()
+    spark.range(4).coalesce(1).write.mode("append").parquet(str(source))
+    assert folder() == first == folder()
+    next(iter(sorted(source.glob("part-*.parquet")))).unlink()
+    second = folder()
+    assert second != first and folder() == second
+    spark.range(1).write.mode("append").parquet(fixed)
+    assert folder() not in (first, second)
 
 
 def test_master_fans_out_two_screenings_and_keeps_orphans(spark):
@@ -229,7 +259,8 @@ def test_audit_constraints_counts_every_declared_constraint(spark):
     fixture = small_fixture(spark)
     audit = {(r[0], r[1]): r[2] for r in Q.audit_constraints(fixture).collect()}
     assert len(audit) == 39
-    assert all(v == 0 for v in audit.values())
+    # One appointment is booked on another plan than the patient's own.
+    assert {name: n for name, n in audit.items() if n} == {("appointment", "fk_patient_plan"): 1}
 
 
 def test_per_table_validators_match_the_combined_counts(spark):

@@ -92,7 +92,12 @@ def test_coefficients_follow_feature_names(spark, rows):
     mags = [r["abs_coef"] for r in top]
     assert mags == sorted(mags, reverse=True) and len(top) == 5
     names = {r["feature"]: r["display_name"] for r in ML.top_coefficients(coefs, None).collect()}
-    assert names["age"] == "Patient Age" and names["gender_O"] == "gender_O"
+    assert names["age"] == "Patient Age" and names["gender_O"] == "Gender: O" and names["gender_F"] == "Gender: Female"
+
+
+def test_folds_don_t_depend_on_further_columns(rows):
+    with_status = {r["appointment_id"]: r["fold"] for r in ML.stratified_folds(rows.selectExpr("'x' as status", "*")).collect()}
+    assert with_status == {r["appointment_id"]: r["fold"] for r in ML.stratified_folds(rows).collect()}
 
 
 def test_expression_scoring_matches_mllib(spark, rows):
