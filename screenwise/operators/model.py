@@ -76,9 +76,9 @@ def settings_key() -> str:
     return hashlib.sha256(repr(settings).encode()).hexdigest()[:8]
 
 
-def model_rows(master: DataFrame, keep_null_numeric: bool = False) -> DataFrame:
-    """Master rows shaped for the model: key, raw status, features and label."""
-    df = master.select(*MODEL_MASTER_COLUMNS)
+def model_rows(master: DataFrame, keep_null_numeric: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
+    """Master rows shaped for the model: key, raw status, features and label, and the columns in ``also``."""
+    df = master.select(*MODEL_MASTER_COLUMNS, *also)
     if not keep_null_numeric:
         df = df.where(F.col("age").isNotNull() & F.col("lead_time_days").isNotNull())
     return df.select(
@@ -87,6 +87,7 @@ def model_rows(master: DataFrame, keep_null_numeric: bool = False) -> DataFrame:
         *NUMERIC_FEATURES,
         *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in CATEGORICAL_FEATURES],
         F.col(LABEL).cast("int").alias(LABEL),
+        *also,
     )
 
 
@@ -456,6 +457,34 @@ def cross_validated_auc(
     return rows.sparkSession.createDataFrame(results, CV_SCHEMA)
 
 
+VALIDATION_SCHEMA = "test_year int, n_train long, n_test long, no_show_rate double, auc double, average_precision double"
+
+
+def temporal_validation(rows: DataFrame, parallelism: int = CV_PARALLELISM) -> DataFrame:
+    """How well a model of all earlier years ranks the visits of each year, in the order of years.
+
+    ``rows`` are model rows of resolved visits with their ``year``; they are read
+    several times for each year, so they should be stored.  Years without both
+    outcomes, or without both in the years before, are left out.
+    """
+    counts = {(r["year"], r[LABEL]): r["count"] for r in rows.groupBy("year", LABEL).count().collect()}
+
+    def validate(year: int) -> tuple | None:
+        train = {label: sum(n for (y, own), n in counts.items() if own == label and y < year) for label in (0, 1)}
+        test = {label: counts.get((year, label), 0) for label in (0, 1)}
+        if not (all(train.values()) and all(test.values())):
+            return None
+        fitted = fit_logistic_model(rows.where(F.col("year") < year), counts=train)
+        n_test = sum(test.values())
+        scored = fitted.transform(rows.where(F.col("year") == year))
+        quality = ranking_metrics(scored, "probability", LABEL, max_distinct=n_test).first()
+        return year, sum(train.values()), n_test, test[1] / n_test, quality["auc"], quality["average_precision"]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = [row for row in pool.map(validate, sorted({year for year, _ in counts})) if row]
+    return rows.sparkSession.createDataFrame(found, VALIDATION_SCHEMA).orderBy("test_year")
+
+
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """Four rows ``(label, prediction, n)``, zero cells included."""
     spark = scored.sparkSession

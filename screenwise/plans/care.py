@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import funnel as FN
+from ..operators import recall as RC
 from ..operators import risk as RK
 from ..sources.tables import load_tables
 
@@ -37,3 +38,8 @@ def abnormal_without_follow_up(spark: SparkSession, path: str, as_of: str = FN.D
 def approx_follow_up_delay_quantiles(spark: SparkSession, path: str) -> DataFrame:
     """Approximate quantiles of the follow-up delay."""
     return FN.approx_follow_up_delay_quantiles(load_tables(spark, path))
+
+
+def screening_recall(spark: SparkSession, path: str, as_of: str = RC.DEFAULT_AS_OF) -> DataFrame:
+    """Patients who were never screened or whose next routine screening is due."""
+    return RC.screening_recall(load_tables(spark, path), as_of)

@@ -126,6 +126,13 @@ def cross_validated_auc(spark: SparkSession, path: str) -> DataFrame:
     return ML.cross_validated_auc(model_table(spark, path))
 
 
+def temporal_validation(spark: SparkSession, path: str) -> DataFrame:
+    """The logistic model as it would be used: fitted on resolved visits of earlier years, judged on the next."""
+    master = M.build_master(load_tables(spark, path), (*ML.MODEL_MASTER_COLUMNS, "year"))
+    resolved = master.where(F.col("status").isin(M.COMPLETED, M.NO_SHOW))
+    return ML.temporal_validation(store.materialize(ML.model_rows(resolved, also=("year",))))
+
+
 def score_appointments(spark: SparkSession, path: str) -> DataFrame:
     """Logistic probability and prediction for every model row."""
     return ML.score_appointments(model_table(spark, path), fitted_logistic(spark, path))

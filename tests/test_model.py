@@ -193,3 +193,16 @@ def test_standardize_and_one_hot_helpers_match_the_feature_vector(spark, rows):
     first = wide.orderBy("appointment_id").select(*names).first()
     vec = ML.feature_matrix(rows.orderBy("appointment_id"), enc).first()["features"]
     assert list(first) == pytest.approx(vec)
+
+
+def test_temporal_validation_trains_on_earlier_years_only(rows):
+    dated = rows.withColumn("year", F.lit(2021) + F.pmod("appointment_id", F.lit(3)).cast("int"))
+    found = ML.temporal_validation(dated).collect()
+    sizes = {r["year"]: r["count"] for r in dated.groupBy("year").count().collect()}
+    assert [(r["test_year"], r["n_train"], r["n_test"]) for r in found] == [
+        (2022, sizes[2021], sizes[2022]), (2023, sizes[2021] + sizes[2022], sizes[2023])
+    ]
+    # What happens later doesn't change a year's result.
+    again = ML.temporal_validation(dated.where("year < 2023")).first()
+    assert again["auc"] == pytest.approx(found[0]["auc"]) and 0 < again["average_precision"] <= 1
+    assert ML.temporal_validation(dated.where("year = 2021")).collect() == []

@@ -17,6 +17,7 @@ from screenwise.operators import kpis as OK
 from screenwise.operators import master as OM
 from screenwise.operators import model as OML
 from screenwise.operators import quality as OQ
+from screenwise.operators import recall as ORC
 from screenwise.operators import reports as OR
 from screenwise.operators import risk as ORK
 from screenwise.operators import views as OV
@@ -41,6 +42,7 @@ CASES = {
     "risk_tier_outcomes": (care.risk_tier_outcomes, ORK.RISK_TIER_OUTCOMES_SQL),
     "care_funnel_by_coverage": (care.care_funnel_by_coverage, OF.CARE_FUNNEL_BY_COVERAGE_SQL),
     "abnormal_without_follow_up": (care.abnormal_without_follow_up, OF.ABNORMAL_WITHOUT_FOLLOW_UP_SQL),
+    "screening_recall": (care.screening_recall, ORC.SCREENING_RECALL_SQL),
     "current_appointments": (jobs.current_appointment_table, OC.CURRENT_APPOINTMENTS_SQL),
     "build_master": (jobs.master_table, OM.BUILD_MASTER_SQL),
     "ingest_raw_tables": (jobs.ingest_raw_tables, jobs.INGEST_RAW_TABLES_SQL),
