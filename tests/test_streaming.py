@@ -13,12 +13,14 @@ from screenwise.operators import current as OC
 from screenwise.operators import kpis as K
 from screenwise.operators import quality as Q
 from screenwise.operators.master import build_master
+from screenwise.plans import dashboard, jobs, quality
 from screenwise.sources import store
 from screenwise.sources.schema import RAW_SCHEMAS
 from screenwise.sources.tables import load_tables
 from screenwise.streaming import current as SC
 from screenwise.streaming import monthly as SM
 from screenwise.streaming import validation as SV
+from screenwise.streaming.sources import stream_dir
 
 from .conftest import rows_of
 
@@ -128,3 +130,21 @@ def test_jobs_write_and_rerun_identically(spark, data_root, tmp_path, name):
         second = dict(rows_of(jobs.refresh_dashboard(spark, tables, out)))
         assert first == second
         assert len(store.committed_versions(spark, f"{out}/monthly_volume")) == 2
+
+
+def test_jobs_go_on_when_files_are_added(spark, data_root, tmp_path):
+    src, dst = _stage(spark, data_root, tmp_path, keep=0)
+    log = spark.read.parquet(f"{src}/appointment.parquet")
+    runs = [
+        (SC.current_appointments_stream, jobs.current_appointment_table),
+        (SM.monthly_volume_stream, dashboard.monthly_volume),
+        (SV.validation_counts_stream, quality.validation_counts),
+    ]
+    for part in (0, 1):
+        arrived = log.where(F.pmod(F.xxhash64("appointment_id", "updated_at"), F.lit(2)) == part)
+        arrived.coalesce(1).write.mode("append").parquet(f"{dst}/appointment.parquet")
+        for stream, batch in runs:
+            assert sorted(rows_of(stream(spark, dst)), key=str) == sorted(rows_of(batch(spark, dst)), key=str)
+    # The second run took in only the second file, as a batch of its own.
+    folder = stream_dir(spark, "current_appointments", dst, ("appointment",))
+    assert len(store.committed_versions(spark, f"{folder}/table")) == 2
