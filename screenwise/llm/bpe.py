@@ -13,7 +13,6 @@ import heapq
 import itertools
 import json
 import re
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +21,11 @@ import regex
 from pyspark.sql import DataFrame
 
 #: How texts are cut into words: English contractions, then runs of letters, digits, other signs and white space.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-WORD_END = re.compile(r"(?<=\S)\s")
+#: Letters are those of the Unicode version that ``regex`` knows; other libraries may not know its newest ones yet.
+WORD = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+)
+WORD_END = regex.compile(r"(?<=\P{White_Space})\p{White_Space}")
 BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
 BLOCK_CHARS = 1 << 18
 #: Words that are looked up together.
@@ -34,10 +36,15 @@ REMEMBERED_WORDS = 250_000
 
 
 def _short_range_word() -> re.Pattern[str]:
-    """:data:`WORD` for texts whose characters fit in 16 bits, as a pattern that runs twice as fast."""
-    signs = [chr(i) for i in range(1 << 16)]
-    letters, digits = (re.escape("".join(c for c in signs if unicodedata.category(c)[0] == kind)) for kind in "LN")
-    return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^\s{letters}{digits}]+|\s+(?!\S)|\s+")
+    """:data:`WORD` for texts whose characters fit in 16 bits, as a pattern that runs twice as fast.
+
+    The characters are listed because ``re`` knows other letters, and takes some control characters for white space.
+    """
+    signs = "".join(map(chr, range(1 << 16)))
+    letters, digits, space = (re.escape("".join(regex.findall(rf"\p{{{kind}}}", signs))) for kind in ("L", "N", "White_Space"))
+    return re.compile(
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^{space}{letters}{digits}]+|[{space}]+(?![^{space}])|[{space}]+"
+    )
 
 
 def _byte_letters() -> dict[str, int]:

@@ -44,7 +44,7 @@ def test_odd_texts(own, library):
 
 def test_every_character_is_cut_as_the_library_does(own, library):
     signs = [chr(i) for i in range(0x20000) if not 0xD800 <= i < 0xE000 and unicodedata.category(chr(i)) != "Cn"]
-    _check(own, library, ["".join(f"a{c}b {c}1" for c in signs[i : i + 500]) for i in range(0, len(signs), 500)])
+    _check(own, library, ["".join(f"a{c}b {c}1{c}'s\n\n{c} {c}" for c in signs[i : i + 500]) for i in range(0, len(signs), 500)])
 
 
 def test_random_words(own, library):
