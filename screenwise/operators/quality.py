@@ -271,40 +271,50 @@ FOREIGN_KEYS: dict[str, tuple[tuple[str, str], ...]] = {
 }
 
 
+def _missing_parents(source: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows whose foreign key has no parent, counted per constraint: ``table``, ``constraint``, ``n_violations``.
+
+    Rows are counted per constraint and key value first, so a key that many rows
+    share is one row in the only join, which serves all constraints at once.
+    """
+    zero = F.lit(0).cast("long")
+    used, known, declared = [], [], []
+    for table in FOREIGN_KEYS:
+        keys = [(f"fk_{col}", F.col(col), zero, parent, F.col(PRIMARY_KEYS[parent]), zero) for col, parent in FOREIGN_KEYS[table]]
+        if table == "appointment":
+            pair = (F.col("patient_id"), F.col("insurance_plan_id"))
+            keys.append(("fk_patient_plan", *pair, "patient", *pair))
+        named = [F.struct(F.lit(name).alias("constraint"), key.alias("key"), also.alias("also")) for name, key, also, *_ in keys]
+        used.append(source[table].select(F.lit(table).alias("table"), F.explode(F.array(*named)).alias("k")).select("table", "k.*"))
+        for name, _, _, parent, key, also in keys:
+            known.append(source[parent].select(F.lit(table).alias("table"), F.lit(name).alias("constraint"), key.alias("key"), also.alias("also")))
+            declared.append((table, name))
+    # A null key breaks only its not-null constraint, but a pair with a null matches no parent.
+    rows = _union(used).where("key is not null or constraint = 'fk_patient_plan'")
+    counted = rows.groupBy("table", "constraint", "key", "also").agg(F.count("*").alias("n"))
+    orphans = counted.join(_union(known), ["table", "constraint", "key", "also"], "left_anti")
+    sums = orphans.agg(*[
+        F.coalesce(F.sum(F.when((F.col("table") == t) & (F.col("constraint") == c), F.col("n"))), zero).alias(f"{t}.{c}") for t, c in declared
+    ])
+    each = [F.struct(F.lit(t).alias("table"), F.lit(c).alias("constraint"), F.col(f"`{t}.{c}`").alias("n_violations")) for t, c in declared]
+    return sums.select(F.inline(F.array(*each)))
+
+
 def audit_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Violations of every declared primary, unique, not-null and foreign key, zeros included.
 
     The appointment table is audited as current rows (latest version per id).
-    Each child table is left-joined once to the distinct key set of each of its
-    parents, flagged, and reduced by one aggregation with all its checks.
     """
     source = {t: (current_appointments(tables[t]) if t == "appointment" else tables[t]) for t in RAW_SCHEMAS}
     parts = []
     for table in RAW_SCHEMAS:
-        df = source[table]
         pk = PRIMARY_KEYS[table]
-        checks: list[tuple[str, F.Column]] = [
-            ("pk", count_where(F.col(pk).isNull()) + F.count(pk) - F.count_distinct(pk)),
-        ]
-        for col in UNIQUE.get(table, ()):
-            checks.append((f"uq_{col}", F.count(col) - F.count_distinct(col)))
-        for col in NOT_NULL.get(table, ()):
-            checks.append((f"nn_{col}", count_where(F.col(col).isNull())))
-        for i, (col, parent) in enumerate(FOREIGN_KEYS.get(table, ())):
-            ppk = PRIMARY_KEYS[parent]
-            keys = tables[parent].where(F.col(ppk).isNotNull()).select(F.col(ppk).alias(col)).distinct()
-            keys = keys.withColumn(f"_hit{i}", F.lit(True))
-            df = df.join(keys, col, "left")
-            checks.append((f"fk_{col}", count_where(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())))
-        if table == "appointment":
-            pairs = (
-                tables["patient"].select("patient_id", "insurance_plan_id").distinct().withColumn("_pair", F.lit(True))
-            )
-            df = df.join(pairs, ["patient_id", "insurance_plan_id"], "left")
-            checks.append(("fk_patient_plan", count_where(F.col("_pair").isNull())))
-        aggregated = df.agg(*[expr.alias(name) for name, expr in checks])
-        parts.append(_as_rows(aggregated, table, [name for name, _ in checks], name_col="constraint"))
-    return _union(parts)
+        checks = {"pk": count_where(F.col(pk).isNull()) + F.count(pk) - F.count_distinct(pk)}
+        checks |= {f"uq_{col}": F.count(col) - F.count_distinct(col) for col in UNIQUE.get(table, ())}
+        checks |= {f"nn_{col}": count_where(F.col(col).isNull()) for col in NOT_NULL.get(table, ())}
+        aggregated = source[table].agg(*[count.alias(name) for name, count in checks.items()])
+        parts.append(_as_rows(aggregated, table, list(checks), name_col="constraint"))
+    return _union([*parts, _missing_parents(source)])
 
 
 def audit_constraints_sql() -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import diagnosis as DG
 from ..operators import funnel as FN
 from ..operators import recall as RC
 from ..operators import risk as RK
@@ -43,3 +44,8 @@ def approx_follow_up_delay_quantiles(spark: SparkSession, path: str) -> DataFram
 def screening_recall(spark: SparkSession, path: str, as_of: str = RC.DEFAULT_AS_OF) -> DataFrame:
     """Patients who were never screened or whose next routine screening is due."""
     return RC.screening_recall(load_tables(spark, path), as_of)
+
+
+def abnormal_to_diagnosis(spark: SparkSession, path: str) -> DataFrame:
+    """Abnormal routine screenings with the diagnostic test that followed, if any."""
+    return DG.abnormal_to_diagnosis(load_tables(spark, path))

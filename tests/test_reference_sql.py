@@ -12,6 +12,7 @@ import pytest
 
 from screenwise.operators import current as OC
 from screenwise.operators import dashboard as OD
+from screenwise.operators import diagnosis as ODG
 from screenwise.operators import funnel as OF
 from screenwise.operators import kpis as OK
 from screenwise.operators import master as OM
@@ -42,6 +43,7 @@ CASES = {
     "risk_tier_outcomes": (care.risk_tier_outcomes, ORK.RISK_TIER_OUTCOMES_SQL),
     "care_funnel_by_coverage": (care.care_funnel_by_coverage, OF.CARE_FUNNEL_BY_COVERAGE_SQL),
     "abnormal_without_follow_up": (care.abnormal_without_follow_up, OF.ABNORMAL_WITHOUT_FOLLOW_UP_SQL),
+    "abnormal_to_diagnosis": (care.abnormal_to_diagnosis, ODG.ABNORMAL_TO_DIAGNOSIS_SQL),
     "screening_recall": (care.screening_recall, ORC.SCREENING_RECALL_SQL),
     "current_appointments": (jobs.current_appointment_table, OC.CURRENT_APPOINTMENTS_SQL),
     "build_master": (jobs.master_table, OM.BUILD_MASTER_SQL),
