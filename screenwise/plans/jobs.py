@@ -11,6 +11,8 @@ Every table is written as a new immutable version (see
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,6 +28,7 @@ from ..operators import master as M
 from ..operators import quality as Q
 from ..operators.current import current_appointments, merge_into
 from ..sources import store
+from ..sources.conform import conform_schema, conforming_report
 from ..sources.schema import DATE_COLUMNS, RAW_SCHEMAS
 from ..sources.tables import Tables, load_tables, table_path
 
@@ -107,6 +110,22 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir:
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
+def conform_tables(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Write the nine extracts with their declared columns, types and lengths; report per column what did not fit.
+
+    The files are read with the columns that they have, so that absent ones get their defaults.
+    """
+    load_time = dt.datetime.now().replace(microsecond=0)
+
+    def one(name: str) -> DataFrame:
+        raw = spark.read.parquet(table_path(source, name))
+        store.write_version(conform_schema(raw, name, load_time, typed=True), f"{out_dir}/{name}")
+        return conforming_report(raw, name)
+
+    reports = run_concurrently([lambda n=n: one(n) for n in RAW_SCHEMAS])
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
 def load_typed(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The nine raw tables with their date text parsed (lazy; nothing is written)."""
     tables = load_tables(spark, source)
@@ -212,6 +231,11 @@ def ingest_raw_tables(spark: SparkSession, path: str) -> DataFrame:
     return ingest_tables(spark, path, _job_dir(spark, "typed", path))
 
 
+def conform_raw_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Write the nine extracts in their declared form; one row per declared column with its rejected values."""
+    return conform_tables(spark, path, _job_dir(spark, "conformed", path))
+
+
 def current_appointment_table(spark: SparkSession, path: str) -> DataFrame:
     """Merge the appointment change log into the current appointment table and return the stored copy."""
     table_dir = store.growing_dir(spark, "current_appointment", [table_path(path, "appointment")])

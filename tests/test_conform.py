@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from screenwise.plans import jobs
-from screenwise.sources.conform import conform_schema, conformed_rejects
+from screenwise.sources.conform import conform_schema, conforming_report
 from screenwise.sources.schema import RAW_SCHEMAS
 
 from .conftest import rows_of
@@ -32,7 +32,25 @@ def test_conform_schema_casts_and_fills_defaults(spark):
     got = {r["appointment_id"]: r for r in out.collect()}
     assert got[7]["patient_id"] == 1 and got[8]["patient_id"] is None
     assert got[7]["status"] == "Scheduled" and got[7]["created_at"] == stamp
-    assert conformed_rejects(df, "appointment").count() == 1
+    report = {r["column"]: r[2:] for r in conforming_report(df, "appointment").collect()}
+    assert report["patient_id"] == (2, False, 1) and report["appointment_id"] == (2, False, 0) and report["status"] == (2, True, 0)
     typed = conform_schema(spark.createDataFrame([(" 2023-01-05 ",)], "scheduled_date string"), "appointment",
                            load_time=stamp, typed=True)
     assert typed.first()["scheduled_date"] == dt.date(2023, 1, 5)
+
+
+def test_conform_tables_writes_what_fits_and_counts_the_rest(spark, tmp_path):
+    # Made-up extracts: patients with a date that doesn't exist and a gender spelled out, screenings without a result.
+    data = small_fixture(spark)
+    data["patient"] = data["patient"].withColumn("date_of_birth", F.lit("2023-02-30")).withColumn("gender", F.lit("Female"))
+    data["screening"] = data["screening"].drop("result")
+    for name, df in data.items():
+        df.write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+    report = {(r[0], r[1]): r[2:] for r in jobs.conform_tables(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()}
+    assert len(report) == 65
+    assert {k: v for k, v in report.items() if v[1] or v[2]} == {
+        ("patient", "date_of_birth"): (3, False, 3), ("patient", "gender"): (3, False, 3), ("screening", "result"): (3, True, 0),
+        ("appointment", "scheduled_date"): (6, False, 1),
+    }
+    stored = jobs.read_typed(spark, str(tmp_path / "out"), "patient")
+    assert stored.where("gender is null and date_of_birth is null and first_name = 'Pat'").count() == 3

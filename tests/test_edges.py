@@ -263,6 +263,33 @@ def test_audit_constraints_counts_every_declared_constraint(spark):
     assert {name: n for name, n in audit.items() if n} == {("appointment", "fk_patient_plan"): 1}
 
 
+def test_audit_constraints_finds_planted_violations(spark):
+    # Made-up rows: appointment 1 has no known patient or plan, 2 lacks its plan, 3 to 5 share an unknown provider.
+    base = {"patient_id": 1, "insurance_plan_id": 7, "location_id": 3, "provider_id": 9, "screening_type_id": 4, "status": "Completed"}
+    data = {
+        "insurance_type": [{"insurance_plan_id": 7, "plan_name": "A", "coverage_type": "B"}] * 2,
+        "patient": [{"patient_id": 1, "insurance_plan_id": 7}],
+        "provider": [{"provider_id": 8, "hospital_id": 70}, {"provider_id": 9, "hospital_id": None}],
+        "clinic_location": [{"location_id": 3, "hospital_id": 70}],
+        "screening_type": [{"screening_type_id": 4, "screening_name": "C"}],
+        "appointment": [
+            base | {"appointment_id": 1, "patient_id": 2, "insurance_plan_id": 6}, base | {"appointment_id": 2, "insurance_plan_id": None},
+            *(base | {"appointment_id": i, "provider_id": 77} for i in (3, 4, 5)),
+        ],
+        "screening": [{"screening_id": 1, "appointment_id": 5}, {"screening_id": 2, "appointment_id": 5}, {"screening_id": 3, "appointment_id": 50}],
+        "follow_up": [{"follow_up_id": 1, "screening_id": 4}],
+    }
+    audit = {(r[0], r[1]): r[2] for r in Q.audit_constraints(tables(spark, data)).collect()}
+    assert len(audit) == 39
+    assert {name: n for name, n in audit.items() if n} == {
+        ("insurance_type", "pk"): 1, ("insurance_type", "uq_plan_name"): 1, ("provider", "nn_hospital_id"): 1,
+        ("provider", "fk_hospital_id"): 1, ("clinic_location", "fk_hospital_id"): 1, ("appointment", "nn_insurance_plan_id"): 1,
+        ("appointment", "fk_patient_id"): 1, ("appointment", "fk_insurance_plan_id"): 1, ("appointment", "fk_provider_id"): 3,
+        ("appointment", "fk_patient_plan"): 2, ("screening", "uq_appointment_id"): 1, ("screening", "fk_appointment_id"): 1,
+        ("follow_up", "fk_screening_id"): 1,
+    }
+
+
 def test_per_table_validators_match_the_combined_counts(spark):
     fixture = small_fixture(spark)
     combined = {(r[0], r[1]): r[2] for r in Q.validation_counts(fixture).collect()}
