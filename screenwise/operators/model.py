@@ -23,13 +23,9 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
@@ -52,7 +48,7 @@ INPUT_LABELS = {
 LEVEL_LABELS = {"F": "Female", "M": "Male"}
 
 # Raise when the features or fits change in a way that the settings below don't show.
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 C = 1.0
 TREE_MAX_DEPTH = 4
 TREE_MIN_LEAF_ROWS = 20
@@ -261,7 +257,7 @@ class FittedModel:
     """A fitted estimator with the preprocessing it was trained with."""
 
     encoding: Encoding
-    model: LogisticRegressionModel | DecisionTreeClassificationModel
+    model: LogisticRegressionModel | DecisionTreeRegressionModel
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Score rows (features computed from raw columns); adds ``probability`` as a double.
@@ -273,10 +269,7 @@ class FittedModel:
         if isinstance(self.model, LogisticRegressionModel):
             return rows.withColumn("probability", linear_probability(self))
         vec = array_to_vector(self.encoding.features()).alias("features")
-        scored = self.model.transform(rows.select("*", vec))
-        return scored.withColumn("probability", vector_to_array("probability").getItem(1)).drop(
-            "features", "rawPrediction", "prediction"
-        )
+        return self.model.transform(rows.select("*", vec)).withColumnRenamed("prediction", "probability").drop("features")
 
 
 def _training_set(
@@ -324,14 +317,19 @@ def fit_logistic_model(
 
 
 def fit_tree_model(rows: DataFrame, seed: int = SEED, counts: dict[int, int] | None = None) -> FittedModel:
-    """Fit encoding, balanced weights and the weighted Gini tree on ``rows``."""
+    """Fit encoding, balanced weights and the weighted Gini tree on ``rows``.
+
+    On a label of 0 and 1 the variance is half the Gini impurity, so a regression
+    tree makes the same splits.  A classification tree would merge leaves that
+    predict the same class, and lose their different shares of no-shows.
+    """
     enc = fit_encoding(rows)
     train, _ = _training_set(rows, enc, counts)
-    dt = DecisionTreeClassifier(
+    dt = DecisionTreeRegressor(
         featuresCol="features",
         labelCol="label",
         weightCol="weight",
-        impurity="gini",
+        impurity="variance",
         maxDepth=TREE_MAX_DEPTH,
         minInstancesPerNode=TREE_MIN_LEAF_ROWS,
         maxBins=TREE_MAX_BINS,

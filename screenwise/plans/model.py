@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,7 @@ def fitted_logistic(spark: SparkSession, path: str) -> ML.FittedModel:
 def fitted_tree(spark: SparkSession, path: str) -> ML.FittedModel:
     """The decision tree fitted on all model rows of this input (loaded when already saved)."""
     model_dir = f"{_model_dir(spark, path)}/tree"
-    fitted = _load(spark, model_dir, DecisionTreeClassificationModel)
+    fitted = _load(spark, model_dir, DecisionTreeRegressionModel)
     if fitted is None:
         fitted = ML.fit_tree_model(model_table(spark, path))
         _save(spark, fitted, model_dir)

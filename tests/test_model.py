@@ -118,6 +118,12 @@ def test_tree_laws(spark, rows):
         by_value[r["probability"]] = by_value.get(r["probability"], 0) + 1
     assert len(by_value) <= 16
     assert min(by_value.values()) >= 20
+    # A leaf's probability is the share of no-shows among its rows, each class weighing half.
+    missed = sum(r["no_show"] for r in scores)
+    weight = {1: 1 / missed, 0: 1 / (len(scores) - missed)}
+    for value in by_value:
+        leaf = [r["no_show"] for r in scores if r["probability"] == value]
+        assert value == pytest.approx(sum(leaf) * weight[1] / sum(weight[v] for v in leaf), abs=1e-9)
     feats: dict[tuple, set] = {}
     for r in scores:
         key = tuple(r[c] for c in (*ML.NUMERIC_FEATURES, *ML.CATEGORICAL_FEATURES))
