@@ -6,6 +6,8 @@ reveal it even when the value itself is gone.  How strongly follows from the cor
 with document counts ``n``, the term tells ``log2(N * n(both) / (n(entity) * n(term)))``
 bits about an entity that holds ``log2(N / n(entity))`` bits.  Terms that tell a large
 part of that are replaced by a general word, those that tell nearly all are removed.
+Most values and the words that reveal them are rare, so every pair counts; as a few
+documents say less than many, the estimate leans a little towards "tells nothing".
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](
 REMOVED, GENERALISED = "remove", "generalise"
 KINDS = (*PATTERNS, GENERALISED, REMOVED)
 CONTEXT_CHARS = 80
+#: So many documents in which a term would say nothing about an entity are added to those that have the term.
+PRIOR_DOCUMENTS = 0.5
 #: A word between white space, perhaps with punctuation behind it; so never a part of an address.
 TERM = r"(?<!\S)\p{L}{3,}+(?=[,.;:!?]*+(?!\S))"
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -99,27 +103,27 @@ def _terms_beside(entity: Column) -> Column:
     ))
 
 
-def disclosing_terms(beside: DataFrame, docs: DataFrame, generalise_at: float, remove_at: float, least_support: int) -> DataFrame:
+def disclosing_terms(beside: DataFrame, docs: DataFrame, generalise_at: float, remove_at: float) -> DataFrame:
     """Pairs of entity and term of which the term reveals too much, with the ``action`` to take.
 
-    ``beside`` has, per document, the array ``terms`` of :func:`_terms_beside`.  Terms
-    seen with an entity in fewer than ``least_support`` documents tell nothing reliable.
+    ``beside`` has, per document, the array ``terms`` of :func:`_terms_beside`.
     """
     pairs = beside.select(F.explode(F.array_distinct(F.transform("terms", lambda t: F.struct(t["entity"], t["term"])))).alias("p"))
-    pairs = pairs.groupBy("p.entity", "p.term").agg(F.count("*").alias("both")).where(F.col("both") >= least_support)
+    pairs = pairs.groupBy("p.entity", "p.term").agg(F.count("*").alias("both"))
     entities = beside.select(F.explode(F.array_distinct("entities")).alias("known")).groupBy("known").agg(F.count("*").alias("n_entity"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     terms = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n_term"))
     total = F.lit(float(beside.count()))
     counted = pairs.join(entities, pairs["entity"] == entities["known"]).join(terms, pairs["term"] == terms["word"])
-    told = F.log2(total * F.col("both") / (F.col("n_entity") * F.col("n_term")))
-    held = F.log2(total / F.col("n_entity"))
+    by_chance = F.col("n_entity") / total
+    told = F.log2((F.col("both") + PRIOR_DOCUMENTS * by_chance) / (F.col("n_term") + PRIOR_DOCUMENTS) / by_chance)
+    held = -F.log2(by_chance)
     share = F.when(held > 0, told / held).otherwise(0.0)
     action = F.when(share >= remove_at, REMOVED).when(share >= generalise_at, GENERALISED)
     return counted.select("entity", "term", action.alias("action")).where("action is not null")
 
 
-def find_disclosures(docs: DataFrame, generalise_at: float = 0.75, remove_at: float = 0.95, least_support: int = 3) -> DataFrame:
+def find_disclosures(docs: DataFrame, generalise_at: float = 0.75, remove_at: float = 0.95) -> DataFrame:
     """Personal data and disclosing terms of every document.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text_key`` (a hash of the text, to
@@ -137,7 +141,7 @@ def find_disclosures(docs: DataFrame, generalise_at: float = 0.75, remove_at: fl
         F.transform("found", lambda f: f["value"]).alias("entities"),
         F.flatten(F.transform("found", _terms_beside)).alias("terms"),
     ))
-    actions = disclosing_terms(found, texts, generalise_at, remove_at, least_support).withColumnsRenamed({"entity": "of", "term": "by"})
+    actions = disclosing_terms(found, texts, generalise_at, remove_at).withColumnsRenamed({"entity": "of", "term": "by"})
     seen = found.select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), F.explode("terms").alias("t")).select("in_doc", "in_text", "t.*")
     acted = seen.join(actions, (seen["entity"] == actions["of"]) & (seen["term"] == actions["by"]))
     acted = acted.groupBy("in_doc", "in_text", "start", "end").agg(F.max("action").alias("kind"))  # remove wins

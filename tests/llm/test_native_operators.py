@@ -31,7 +31,11 @@ def test_personal_data_equals_a_plain_search(spark):
         "ä😀 x@y.zz " + "a" * 50_000 + " @", "1 " * 30_000, "+" * 100 + "1 2 3 4 5 6 7 8 9", "a.b@c..d@e.f", "x@y.z" * 50, None, "",
     ]
     docs = spark.createDataFrame([(i % 9, t) for i, t in enumerate(texts)], "doc_id long, text string").selectExpr("*", "1 as spans")
-    found = sorted((r["doc_id"], [tuple(s) for s in r["spans"]]) for r in disclosure.find_disclosures(docs).collect())
+    rows = disclosure.find_disclosures(docs).collect()
+    found = sorted((r["doc_id"], [tuple(s) for s in r["spans"] if s["kind"] in BASE]) for r in rows)
+    for spans in ([s for s in r["spans"]] for r in rows):  # terms never overlap a value
+        terms = [s for s in spans if s["kind"] not in BASE]
+        assert not any(t["start"] < v["end"] and v["start"] < t["end"] for t in terms for v in spans if v["kind"] in BASE)
     expected = [
         (i % 9, [(kind, m.start(), m.end()) for kind, p in BASE.items() for m in re.finditer(p, t or "") if _valid(kind, m[0])])
         for i, t in enumerate(texts)
@@ -53,6 +57,14 @@ def test_terms_that_reveal_a_value_are_replaced(spark):
     assert clean[0] == "Please write to  [EMAIL] today" and clean[50] == rows[-1][1]
 
 
+def test_a_value_in_one_document_is_revealed_by_its_terms(spark):
+    # Made up: only the first document has an address, and only that one has the name.
+    rows = [(0, "Please write to Zanthorpe x@example.com today")] + [(i, "Please write to somebody else today") for i in range(1, 5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in disclosure.find_disclosures(docs).collect() if r["spans"]}
+    assert found == {0: [("email", 26, 39), ("remove", 16, 25)]}
+
+
 def test_urls(spark):
     listed = [("net", "/", "block"), ("b.net", "/en/", "allow"), ("c.com", "/de", "block"), ("c.com", "/de", "allow"), (None, "/", "block")]
     urls = {
