@@ -65,6 +65,16 @@ def test_a_value_in_one_document_is_revealed_by_its_terms(spark):
     assert found == {0: [("email", 26, 39), ("remove", 16, 25)]}
 
 
+def test_terms_far_from_a_value_are_found(spark):
+    # Made up: the name stands twice, far from the address at the end.
+    text = "Zanthorpe wrote this, " + "and so on " * 50 + "says Zanthorpe in room 12 " + "and so on " * 50 + "x@example.com"
+    rows = [(0, text)] + [(i, "wrote this and so on says in room 12") for i in range(1, 5000)]
+    found = disclosure.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = [tuple(s) for r in found.collect() for s in r["spans"]]
+    again = text.rindex("Zanthorpe")
+    assert spans == [("email", len(text) - 13, len(text)), ("remove", 0, 9), ("remove", again, again + 9)]
+
+
 def test_urls(spark):
     listed = [("net", "/", "block"), ("b.net", "/en/", "allow"), ("c.com", "/de", "block"), ("c.com", "/de", "allow"), (None, "/", "block")]
     urls = {
