@@ -31,8 +31,8 @@ REMOVED, GENERALISED = "remove", "generalise"
 KINDS = (*PATTERNS, GENERALISED, REMOVED)
 #: So many documents in which a term would say nothing about an entity are added to those that have the term.
 PRIOR_DOCUMENTS = 0.5
-#: A word between white space, perhaps with punctuation behind it; so never a part of an address.
-TERM = r"(?<!\S)\p{L}{3,}+(?=[,.;:!?]*+(?!\S))"
+#: A word, with inner hyphens, apostrophes and joiners.
+TERM = r"[\p{L}\p{M}\p{N}]++(?:['\u2019\u2010\u2011\u200c\u200d-][\p{L}\p{M}\p{N}]++)*+"
 #: Matches are put together in blocks of so many, as adding to a long array copies it.
 BLOCK = 256
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"

@@ -75,6 +75,16 @@ def test_terms_far_from_a_value_are_found(spark):
     assert spans == [("email", len(text) - 13, len(text)), ("remove", 0, 9), ("remove", again, again + 9)]
 
 
+def test_terms_of_all_forms_are_found(spark):
+    # Names, numbers and the address are made up.
+    names = ["Smith-Jones", "O'Neill", "Li", "Quibble", "EMP4711", "\u0928\u092e\u0938\u094d\u0924\u0947", "Zo\u00eb"]
+    text = "See {}, {}; {} (\"{}\") [{}] {}/{}: x@example.com".format(*names)
+    rows = [(0, text)] + [(i, "see x or example com") for i in range(1, 5000)]
+    found = disclosure.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = [tuple(s) for r in found.collect() for s in r["spans"]]
+    assert [text[start:end] for kind, start, end in spans if kind == "remove"] == names and len(spans) == len(names) + 1
+
+
 def test_urls(spark):
     listed = [("net", "/", "block"), ("b.net", "/en/", "allow"), ("c.com", "/de", "block"), ("c.com", "/de", "allow"), (None, "/", "block")]
     urls = {
