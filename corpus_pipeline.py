@@ -18,9 +18,13 @@ from screenwise.sources.store import work_root
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents whose language can't be told because they have no letters.
 
-    Rows that share a ``doc_id`` go only if all of them do.
+    Rows that share a ``doc_id`` go only if all of them do.  If no document has a
+    language label, all texts with letters stay.
     """
-    found = language_id.identify_languages(docs, language_id.train(docs))
+    model = language_id.train(docs)
+    if not model.languages:  # any one language tells texts with letters from those without
+        model = language_id.LanguageModel.of_counts([("any", 0, 1)])
+    found = language_id.identify_languages(docs, model)
     known = F.bool_or(F.col("lang_pred") != language_id.UNDETERMINED)
     rejected = found.groupBy(F.col("doc_id").alias("rejected_id")).agg(known.alias("known")).where("not known")
     return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")

@@ -73,3 +73,9 @@ def test_pipeline_stages_keep_clean_documents(spark):
     assert kept == [[*range(30), 100, 100], [*clean, 100], [*clean, 100]]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").collect() == []
+
+
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "some text", None), (2, "noch ein Text", None), (3, "12 34 !", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
