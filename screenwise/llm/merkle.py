@@ -18,20 +18,51 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from hashlib import sha256
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-#: A paragraph ends at a line break or behind a sentence, and at the latest after this many characters.
-PARAGRAPH_CHARS = 64
-PARAGRAPH = re.compile(rf"[^.!?\n]{{1,{PARAGRAPH_CHARS}}}[.!?\s]*|[.!?\s]+")
+#: What ends a sentence, in Latin, East Asian, Arabic, Indic, Armenian, Ethiopic, Burmese, Khmer and Tibetan script.
+ENDS = ".!?\u3002\uff0e\uff01\uff1f\uff61\u061f\u06d4\u0964\u0965\u0589\u1362\u1367\u104a\u104b\u17d4\u17d5\u0f0d\u0f0e"
+#: A paragraph ends at a line break or behind a sentence.  Group 1 is what comes before the end.
+PARAGRAPH = re.compile(rf"([^{ENDS}\n]+)[{ENDS}\s]*|[{ENDS}\s]+")
+#: Longer paragraphs are cut into parts of at least and at most so many characters.
+LEAST_CHARS, MOST_CHARS = 32, 96
 BLANK_LINE = re.compile(r"\n\s*\n")
 #: Where there are no blank lines, one paragraph in so many ends a section; its own text decides which.
 PARAGRAPHS_PER_SECTION = 16
 
 
+def _cut_ranks(text: str) -> np.ndarray:
+    """A number for each character that depends on it and the three before it only."""
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+    ranks = codes * np.uint32(2654435761)
+    for back, factor in enumerate((2246822519, 3266489917, 668265263), start=1):
+        ranks[back:] += codes[:-back] * np.uint32(factor)
+    ranks ^= ranks >> np.uint32(15)
+    return ranks * np.uint32(2246822519)
+
+
+def paragraphs(text: str) -> Iterator[str]:
+    """The text in pieces: its paragraphs, long ones in parts.
+
+    A part ends where the characters themselves rank highest, not after a fixed number,
+    so behind an insertion the cuts soon fall in the same places as before.
+    """
+    ranks = None
+    for match in PARAGRAPH.finditer(text):
+        start = match.start()
+        while match.end(1) - start > MOST_CHARS:
+            ranks = _cut_ranks(text) if ranks is None else ranks
+            end = start + LEAST_CHARS + int(ranks[start + LEAST_CHARS - 1 : start + MOST_CHARS].argmax())
+            yield text[start:end]
+            start = end
+        yield text[start : match.end()]
+
+
 def merkle_fingerprint(text: str | None) -> str:
     """The fingerprint of a text; null counts as empty."""
     root, sections, digests = sha256(), [], []
@@ -42,8 +73,7 @@ def merkle_fingerprint(text: str | None) -> str:
         sections.append(f" {digest.hex()[:8]}:{''.join(d.hex()[:8] for d in digests)}")
         digests.clear()
 
-    for match in PARAGRAPH.finditer(text or ""):
-        paragraph = match[0]
+    for paragraph in paragraphs(text or ""):
         digests.append(sha256(paragraph.encode()).digest())
         if digests[-1][0] % PARAGRAPHS_PER_SECTION == 0 or BLANK_LINE.search(paragraph):
             close_section()

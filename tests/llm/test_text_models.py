@@ -59,6 +59,19 @@ def test_fingerprints_locate_edits(spark):
     assert prints.select(merkle.fingerprint_likeness("fingerprint", "fingerprint").alias("l")).distinct().collect() == [(1.0,)]
 
 
+def test_cuts_follow_the_text_behind_an_insertion():
+    draw = random.Random(6)
+    # Made up: random Chinese characters with and without full stops, words without punctuation, and a run that repeats.
+    chinese = ["".join(chr(draw.randint(0x4E00, 0x9000)) for _ in range(draw.randint(10, 40))) for _ in range(300)]
+    texts = ["\u3002".join(chinese), "".join(chinese), _text(draw, "ff", 1200), "abc" * 2000]
+    for text in texts:
+        pieces = list(merkle.paragraphs(text))
+        assert "".join(pieces) == text and max(map(len, pieces)) <= merkle.MOST_CHARS + 1
+        for edited in ("x" + text, "two words " + text, text[:3000] + "y" + text[3000:]):
+            assert merkle.likeness(merkle.merkle_fingerprint(text), merkle.merkle_fingerprint(edited)) > 0.8
+            assert len(merkle.edited_paragraphs(merkle.merkle_fingerprint(text), merkle.merkle_fingerprint(edited))) < 15
+
+
 def test_pipeline_stages_keep_clean_documents(spark):
     draw = random.Random(4)
     rows = [(i, _text(draw, "ff" if i % 2 else "bb", 60), "ff" if i % 2 else "bb", f"s{i % 2}", 1, "x") for i in range(30)]
