@@ -37,7 +37,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each near-duplicate group."""
-    return simhash.keep_one_of_each_group(docs, simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3))
+    return simhash.keep_one_of_each_group(docs, shingle_words=3, max_bits=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

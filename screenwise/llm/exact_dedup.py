@@ -64,21 +64,28 @@ def exact_copies(docs: DataFrame, salts: int = 16, digest: Callable[[Column], Co
     }).select("doc_id", "keep_id", "group_size", F.col("keep_id").eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256")
 
 
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row per different text, the one with the largest ``doc_id``; all columns are kept."""
-    kept = exact_copies(docs).where("kept").groupBy(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text")).agg(
-        F.count("*").alias("repeats")
-    )
-    kept = materialize(kept)
+def rows_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``kept`` names by ``kept_id`` and ``kept_text``, the text's SHA-256, each once.
+
+    ``repeats`` says how many rows have both in common.
+    """
 
-    def rows_of(kept: DataFrame) -> DataFrame:
+    def named(kept: DataFrame) -> DataFrame:
         same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (sha256(F.coalesce(docs["text"], F.lit(""))) == kept["kept_text"])
         return docs.join(kept, same, "left_semi")
 
     repeated = kept.where("repeats > 1")
     if repeated.isEmpty():
-        return rows_of(kept)
+        return named(kept)
     text = F.coalesce("text", F.lit(""))
     others = [F.first(F.struct(*docs.columns)).alias("row")]
-    once = rows_of(repeated).groupBy(F.col("doc_id").alias("kept_id"), sha256(text).alias("kept_text")).agg(*others).select("row.*")
-    return rows_of(kept.where("repeats = 1")).union(once)
+    once = named(repeated).groupBy(F.col("doc_id").alias("kept_id"), sha256(text).alias("kept_text")).agg(*others).select("row.*")
+    return named(kept.where("repeats = 1")).union(once)
+
+
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row per different text, the one with the largest ``doc_id``; all columns are kept."""
+    kept = exact_copies(docs).where("kept").groupBy(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text")).agg(
+        F.count("*").alias("repeats")
+    )
+    return rows_of(docs, materialize(kept))

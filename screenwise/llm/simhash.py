@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.llm import exact_dedup
 from screenwise.llm.components import connected_components
 from screenwise.sources.store import materialize
 
@@ -73,15 +74,16 @@ def simhash(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every document."""
+    """``docs`` with ``fingerprint`` (the 64 bits as a signed long) in place of ``text``."""
+    kept = [c for c in docs.columns if c != "text"]
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([simhash(t.as_py(), shingle_words) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+            values = np.array([simhash(t.as_py(), shingle_words) for t in batch.column("text")], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(values.view(np.int64))], [*kept, "fingerprint"])
 
-    narrow = docs.select("doc_id", "text")
-    return narrow.mapInArrow(fingerprints, f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    schema = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept)
+    return docs.mapInArrow(fingerprints, f"{schema}, fingerprint long")
 
 
 def _cells(with_neighbours: bool) -> Column:
@@ -122,6 +124,17 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     return own.join(visits, (own.cell == visits.cell) & once & near).select("a", "b")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows of :func:`fingerprint_documents` with their group, ``component``, and its smallest ``doc_id``, ``component_id``."""
+    prints = materialize(fingerprint_documents(docs, shingle_words))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    components = connected_components(close_fingerprints(distinct.select("fingerprint"), max_bits))
+    grouped = distinct.join(components, distinct.fingerprint == components.node, "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
+    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints.join(grouped.join(names, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -131,24 +144,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     linked, also those without words.  Null texts count as empty.  A null ``doc_id``
     never names a group unless all of the group's are null.
     """
-    prints = materialize(fingerprint_documents(docs, shingle_words))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    components = connected_components(close_fingerprints(distinct.select("fingerprint"), max_bits))
-    grouped = distinct.join(components, distinct.fingerprint == components.node, "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
-    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = grouped.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
+    return _grouped(docs.select("doc_id", "text"), shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def keep_one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates of a document with a smaller ``doc_id``.
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group; all columns are kept.
 
-    ``groups`` comes from :func:`near_duplicate_groups`.  Rows that share a ``doc_id``
-    stay if one of them does; rows with a null ``doc_id`` stay.
+    It is the row with the smallest ``doc_id``, one without an id only if the whole group
+    has none.  Of several with that ``doc_id``, the text's digest decides.
     """
-    dropped = groups.groupBy(F.col("doc_id").alias("dropped_id")).agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"))
-    dropped = dropped.where("not stays")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    rows = docs.select("doc_id", exact_dedup.sha256(F.coalesce("text", F.lit(""))).alias("text_sha256"), "text")
+    different = _grouped(rows, shingle_words, max_bits).groupBy("component", "doc_id", "text_sha256").agg(F.count("*").alias("repeats"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"), "repeats"))
+    kept = different.groupBy("component").agg(first.alias("first")).select("first.kept_id", "first.kept_text", "first.repeats")
+    return exact_dedup.rows_of(docs, materialize(kept))

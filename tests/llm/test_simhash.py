@@ -74,8 +74,19 @@ def test_groups_of_documents(spark):
     near = 4 if (_voted(rows[0][1]) ^ _voted(rows[1][1])).bit_count() <= 3 else 6
     expected = [(9, near), (4, 4), (6, near), (6, near), (2, 2), (8, 5), (5, 5), (None, 5), (None, None)]
     assert found == sorted(expected, key=str)
-    kept = S.keep_one_of_each_group(docs, groups)
+    kept = S.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    stays = [4, 2, 5, None, None] + ([6, 6] if near == 6 else [])
+    stays = [4, 2, 5, None] + ([6] if near == 6 else [])
     assert sorted((r["doc_id"] for r in kept.collect()), key=str) == sorted(stays, key=str)
     assert S.near_duplicate_groups(docs.limit(0)).collect() == []
+
+
+def test_one_document_of_each_group_stays(spark):
+    # Texts without words form one group, whatever their ids.
+    rows = [(None, " "), (None, "\n"), (None, "alone among these"), (3, "\t"), (3, "  "), (3, "  "), (3, "another text"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in S.keep_one_of_each_group(docs).collect()]
+    wordless = [r for r in kept if not (r[1] or "").strip()]
+    assert len(kept) == 3 and [r[0] for r in wordless] == [3] and {(None, "alone among these"), (3, "another text")} < set(kept)
+    without_ids = [tuple(r) for r in S.keep_one_of_each_group(docs.where("doc_id is null")).collect()]
+    assert len(without_ids) == 2 and (None, "alone among these") in without_ids
