@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenwise.llm import bpe, disclosure, exact_dedup, language_id, sharding, simhash, source_mix, url_filter
+from screenwise.llm import (
+    bpe, disclosure, exact_dedup, filter_audit, language_id, lexical_search, multi_index, sharding, simhash, source_mix, url_filter,
+)
 
 SHARDS = 24
 #: Host, beginning of the path and verdict of the listed URLs.
@@ -87,3 +89,21 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its shard, its place there, and its shard if there were one more."""
     placed = sharding.assign_shards(documents(spark, folder), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, at each place in each order."""
+    docs = documents(spark, folder)
+    failing = filter_audit.failing_ids(docs, filter_audit.text_filters()) | {"E": filter_audit.later_copies(docs)}
+    return filter_audit.audit_filters(docs, failing, spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return multi_index.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=10)
