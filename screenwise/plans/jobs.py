@@ -26,10 +26,11 @@ from ..operators import dashboard as D
 from ..operators import kpis as K
 from ..operators import master as M
 from ..operators import quality as Q
+from ..operators.constraints import dependency_levels, judge_rows
 from ..operators.current import current_appointments, merge_into
 from ..sources import store
 from ..sources.conform import conform_schema, conforming_report
-from ..sources.schema import DATE_COLUMNS, RAW_SCHEMAS
+from ..sources.schema import DATE_COLUMNS, PRIMARY_KEYS, RAW_SCHEMAS
 from ..sources.tables import Tables, load_tables, table_path
 
 # Independent table writes of one job run as concurrent Spark jobs, so small
@@ -126,6 +127,31 @@ def conform_tables(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, reports)
 
 
+def split_by_constraints(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write the rows of the nine tables that the declared keys allow, and apart from them all others.
+
+    Accepted rows go to ``<out_dir>/accepted/<table>`` unchanged, ready for a database that
+    enforces the keys; the others to ``<out_dir>/quarantine/<table>`` with their ``reasons``.
+    Of appointments the current rows are taken.  Returns ``table``, ``id`` and ``reasons`` of
+    the quarantined rows.  Tables that don't refer to each other are judged at the same time.
+    """
+    accepted: dict[str, DataFrame] = {}
+    quarantined: dict[str, DataFrame] = {}
+
+    def split(name: str) -> None:
+        rows = current_appointments(tables[name]) if name == "appointment" else tables[name]
+        judged = store.materialize(judge_rows(rows, name, accepted))
+        clean = store.write_version(judged.where(F.size("reasons") == 0).drop("reasons"), f"{out_dir}/accepted/{name}")
+        rest = store.write_version(judged.where(F.size("reasons") > 0), f"{out_dir}/quarantine/{name}")
+        accepted[name], quarantined[name] = spark.read.parquet(clean), spark.read.parquet(rest)
+
+    for level in dependency_levels():
+        run_concurrently([lambda n=n: split(n) for n in level])
+    return functools.reduce(DataFrame.union, [
+        quarantined[n].select(F.lit(n).alias("table"), F.col(PRIMARY_KEYS[n]).alias("id"), "reasons") for n in RAW_SCHEMAS
+    ])
+
+
 def load_typed(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The nine raw tables with their date text parsed (lazy; nothing is written)."""
     tables = load_tables(spark, source)
@@ -236,6 +262,11 @@ def conform_raw_tables(spark: SparkSession, path: str) -> DataFrame:
     return conform_tables(spark, path, _job_dir(spark, "conformed", path))
 
 
+def enforce_constraints(spark: SparkSession, path: str) -> DataFrame:
+    """Split the extracts into rows that the declared keys allow and rows to quarantine; returns the latter."""
+    return split_by_constraints(spark, load_tables(spark, path), _job_dir(spark, "constraints", path))
+
+
 def current_appointment_table(spark: SparkSession, path: str) -> DataFrame:
     """Merge the appointment change log into the current appointment table and return the stored copy."""
     table_dir = store.growing_dir(spark, "current_appointment", [table_path(path, "appointment")])

@@ -10,6 +10,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
+from screenwise.operators import constraints as OCN
 from screenwise.operators import current as OC
 from screenwise.operators import dashboard as OD
 from screenwise.operators import diagnosis as ODG
@@ -45,6 +46,7 @@ CASES = {
     "abnormal_without_follow_up": (care.abnormal_without_follow_up, OF.ABNORMAL_WITHOUT_FOLLOW_UP_SQL),
     "abnormal_to_diagnosis": (care.abnormal_to_diagnosis, ODG.ABNORMAL_TO_DIAGNOSIS_SQL),
     "screening_recall": (care.screening_recall, ORC.SCREENING_RECALL_SQL),
+    "enforce_constraints": (jobs.enforce_constraints, OCN.QUARANTINED_ROWS_SQL),
     "current_appointments": (jobs.current_appointment_table, OC.CURRENT_APPOINTMENTS_SQL),
     "build_master": (jobs.master_table, OM.BUILD_MASTER_SQL),
     "ingest_raw_tables": (jobs.ingest_raw_tables, jobs.INGEST_RAW_TABLES_SQL),
