@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import attendance as AT
 from ..operators import diagnosis as DG
 from ..operators import funnel as FN
 from ..operators import recall as RC
@@ -49,3 +50,8 @@ def screening_recall(spark: SparkSession, path: str, as_of: str = RC.DEFAULT_AS_
 def abnormal_to_diagnosis(spark: SparkSession, path: str) -> DataFrame:
     """Abnormal routine screenings with the diagnostic test that followed, if any."""
     return DG.abnormal_to_diagnosis(load_tables(spark, path))
+
+
+def attendance_history(spark: SparkSession, path: str) -> DataFrame:
+    """Each appointment with its patient's attendance record as known at booking."""
+    return AT.attendance_history(load_tables(spark, path)["appointment"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
+from screenwise.operators import attendance as OA
 from screenwise.operators import constraints as OCN
 from screenwise.operators import current as OC
 from screenwise.operators import dashboard as OD
@@ -45,6 +46,7 @@ CASES = {
     "care_funnel_by_coverage": (care.care_funnel_by_coverage, OF.CARE_FUNNEL_BY_COVERAGE_SQL),
     "abnormal_without_follow_up": (care.abnormal_without_follow_up, OF.ABNORMAL_WITHOUT_FOLLOW_UP_SQL),
     "abnormal_to_diagnosis": (care.abnormal_to_diagnosis, ODG.ABNORMAL_TO_DIAGNOSIS_SQL),
+    "attendance_history": (care.attendance_history, OA.ATTENDANCE_HISTORY_SQL),
     "screening_recall": (care.screening_recall, ORC.SCREENING_RECALL_SQL),
     "enforce_constraints": (jobs.enforce_constraints, OCN.QUARANTINED_ROWS_SQL),
     "current_appointments": (jobs.current_appointment_table, OC.CURRENT_APPOINTMENTS_SQL),
