@@ -22,20 +22,23 @@ descending order.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.store import materialize
+
 # Distinct scores per bucket of the within-bucket window.
 SCORES_PER_BUCKET = 500_000
 
 
-def score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """One row per distinct non-null score with its positive and negative counts."""
+def score_counts(scored: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct non-null score of each group with its positive and negative counts."""
     return (
         scored.where(F.col(score).isNotNull())
-        .groupBy(F.col(score).cast("double").alias("s"))
+        .groupBy(*by, F.col(score).cast("double").alias("s"))
         .agg(
             F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
             F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg"),
@@ -43,36 +46,38 @@ def score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def cumulative_below(counts: DataFrame, max_distinct: int | None = None) -> DataFrame:
-    """Add ``pos_below``, ``neg_below`` (strictly lower scores) and totals ``P``, ``N``.
+def cumulative_below(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``pos_below``, ``neg_below`` (strictly lower scores) and totals ``P``, ``N`` of each group.
 
-    ``max_distinct``, an upper bound on the number of distinct scores known
-    to the caller (the row count, or the size of a score's domain), spares
-    the job that counts them.
+    The counts are stored first, since the bucket edges and the sums both need them.
     """
-    n_distinct = max_distinct if max_distinct is not None else counts.count()
-    n_buckets = max(2, math.ceil(n_distinct / SCORES_PER_BUCKET))
-    everything = Window.partitionBy()
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = sorted(set(counts.approxQuantile("s", probs, 0.5 / n_buckets))) or [0.0]
-    splits = [-math.inf, *edges, math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(counts)
-    bucketed = bucketed.withColumn("bucket", F.col("_b").cast("int")).drop("_b")
-    # The window below spans the bucket totals: one row per bucket.
-    below_bucket = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = materialize(counts)
+    n_buckets = math.ceil(counts.count() / SCORES_PER_BUCKET)
+    if n_buckets > 1:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        edges = sorted(set(counts.approxQuantile("s", probs, 0.5 / n_buckets)))
+        bucketed = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="s", outputCol="_b").transform(counts)
+        bucketed = bucketed.withColumn("bucket", F.col("_b").cast("int")).drop("_b")
+    else:
+        bucketed = counts.withColumn("bucket", F.lit(0))
+    # The windows below span the bucket totals: one row per group and bucket.
+    group = Window.partitionBy(*by)
+    below_bucket = group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        bucketed.groupBy("bucket")
+        bucketed.groupBy(*by, "bucket")
         .agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"))
         .select(
+            *by,
             "bucket",
             F.coalesce(F.sum("b_pos").over(below_bucket), F.lit(0)).alias("off_pos"),
             F.coalesce(F.sum("b_neg").over(below_bucket), F.lit(0)).alias("off_neg"),
-            F.sum("b_pos").over(everything).alias("P"),
-            F.sum("b_neg").over(everything).alias("N"),
+            F.sum("b_pos").over(group).alias("P"),
+            F.sum("b_neg").over(group).alias("N"),
         )
     )
-    within = Window.partitionBy("bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    return bucketed.join(offsets, "bucket", "inner").select(
+    within = Window.partitionBy(*by, "bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    return bucketed.join(offsets, [*by, "bucket"], "inner").select(
+        *by,
         "s",
         "pos",
         "neg",
@@ -83,17 +88,17 @@ def cumulative_below(counts: DataFrame, max_distinct: int | None = None) -> Data
     )
 
 
-def ranking_metrics(scored: DataFrame, score: str, label: str, max_distinct: int | None = None) -> DataFrame:
-    """One row: ``n_rows, n_positive, auc, average_precision`` of ``score`` against a 0/1 ``label``.
+def ranking_metrics(scored: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows, n_positive, auc, average_precision`` of ``score`` against a 0/1 ``label``.
 
-    ``auc`` is null when a class is empty; ``average_precision`` is null when
-    there is no positive.  Rows with a null score are ignored.  ``max_distinct``
-    optionally bounds the number of distinct scores (see :func:`cumulative_below`).
+    One row, or one per group of the columns ``by``, which hold no nulls.  ``auc`` is null
+    when a class is empty; ``average_precision`` is null when there is no positive.  Rows
+    with a null score are ignored.
     """
-    cum = cumulative_below(score_counts(scored, score, label), max_distinct)
+    cum = cumulative_below(score_counts(scored, score, label, by), by)
     tp = (F.col("P") - F.col("pos_below")).cast("double")
     fp = (F.col("N") - F.col("neg_below")).cast("double")
-    totals = cum.agg(
+    totals = cum.groupBy(*by).agg(
         F.sum(F.col("pos") + F.col("neg")).alias("n_rows"),
         F.sum("pos").alias("n_positive"),
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_auc_num"),
@@ -101,6 +106,7 @@ def ranking_metrics(scored: DataFrame, score: str, label: str, max_distinct: int
     )
     n_neg = F.col("n_rows") - F.col("n_positive")
     return totals.select(
+        *by,
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce(F.col("n_positive"), F.lit(0)).cast("long").alias("n_positive"),
         F.when(
@@ -113,9 +119,9 @@ def ranking_metrics(scored: DataFrame, score: str, label: str, max_distinct: int
     )
 
 
-def roc_auc(scored: DataFrame, score: str, label: str, max_distinct: int | None = None) -> float | None:
+def roc_auc(scored: DataFrame, score: str, label: str) -> float | None:
     """Exact ROC AUC as a Python float (ties count half)."""
-    row = ranking_metrics(scored, score, label, max_distinct).first()
+    row = ranking_metrics(scored, score, label).first()
     return None if row is None else row["auc"]
 
 

@@ -10,26 +10,26 @@ means, deviations and level lists; the feature vector is then a plain column
 expression, so encoding stays inside whole-stage codegen.
 
 The logistic model minimizes ``½‖w‖² + C Σ weightᵢ·loglossᵢ`` with an
-unpenalized intercept (C = 1).  MLlib minimizes
-``(1/Σweight) Σ weightᵢ·loglossᵢ + (λ/2)‖w‖²``, the same objective divided by
-``C·Σweight``, so ``λ = 1 / (C·Σweight)`` with standardization off gives the
-same unique minimum.
+unpenalized intercept (C = 1).  Models of several folds or years are fitted
+together (:mod:`screenwise.functions.logistic`).
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from ..functions.logistic import LinearModel, Training, fit_together
 from ..functions.ranking import ranking_metrics
 from .risk import risk_tier
 from .sql_fragments import MASTER_CTE
@@ -48,7 +48,7 @@ INPUT_LABELS = {
 LEVEL_LABELS = {"F": "Female", "M": "Male"}
 
 # Raise when the features or fits change in a way that the settings below don't show.
-MODEL_VERSION = 3
+MODEL_VERSION = 4
 C = 1.0
 TREE_MAX_DEPTH = 4
 TREE_MIN_LEAF_ROWS = 20
@@ -61,7 +61,7 @@ ROWS_PER_FOLD_BUCKET = 1_000_000
 # job over the cached instances, so partitions follow the data size rather
 # than the input's file layout.
 ROWS_PER_FIT_PARTITION = 200_000
-# So many fits run at a time, as with the ``parallelism`` of MLlib's
+# So many trees are fitted at a time, as with the ``parallelism`` of MLlib's
 # CrossValidator; each holds its own copy of the training rows in memory.
 CV_PARALLELISM = 3
 
@@ -257,7 +257,7 @@ class FittedModel:
     """A fitted estimator with the preprocessing it was trained with."""
 
     encoding: Encoding
-    model: LogisticRegressionModel | DecisionTreeRegressionModel
+    model: LinearModel | DecisionTreeRegressionModel
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Score rows (features computed from raw columns); adds ``probability`` as a double.
@@ -266,7 +266,7 @@ class FittedModel:
         over the raw features, so scoring stays inside whole-stage codegen and
         never serializes the fitted model into tasks.
         """
-        if isinstance(self.model, LogisticRegressionModel):
+        if isinstance(self.model, LinearModel):
             return rows.withColumn("probability", linear_probability(self))
         vec = array_to_vector(self.encoding.features()).alias("features")
         return self.model.transform(rows.select("*", vec)).withColumnRenamed("prediction", "probability").drop("features")
@@ -294,36 +294,83 @@ def _training_set(
     return train.coalesce(max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))), n
 
 
-def fit_logistic_model(
-    rows: DataFrame, tol: float = 1e-10, max_iter: int = 1000, counts: dict[int, int] | None = None
-) -> FittedModel:
+@dataclass(frozen=True)
+class TrainingPart:
+    """What a model needs to know about its training rows before it is fitted."""
+
+    parts: frozenset[int]
+    encoding: Encoding
+    counts: dict[int, int]
+
+
+def training_parts(rows: DataFrame, part: str, groups: Sequence[Iterable[int]]) -> list[TrainingPart]:
+    """The encoding and class counts of several groups of parts, from one aggregation.
+
+    All encodings share the levels of all rows; a level that a group doesn't have is
+    a column of zeros there and gets the coefficient zero.
+    """
+    aggs = [F.count("*").alias("n")]
+    for c in NUMERIC_FEATURES:
+        aggs += [F.avg(c).alias(f"mean_{c}"), F.var_pop(c).alias(f"var_{c}")]
+    aggs += [F.collect_set(c).alias(f"levels_{c}") for c in CATEGORICAL_FEATURES]
+    stats = rows.groupBy(F.col(part).alias("part"), LABEL).agg(*aggs).collect()  # two rows per part
+    levels = {c: sorted({level for r in stats for level in r[f"levels_{c}"]}) for c in CATEGORICAL_FEATURES}
+    found = []
+    for group in map(frozenset, groups):
+        own = [r for r in stats if r["part"] in group]
+        counts = {label: sum(r["n"] for r in own if r[LABEL] == label) for label in (0, 1)}
+        if not all(counts.values()):
+            raise ValueError("a no-show model needs both classes among its training rows")
+        n, means, sds = sum(counts.values()), {}, {}
+        for c in NUMERIC_FEATURES:
+            means[c] = sum(r["n"] * r[f"mean_{c}"] for r in own) / n
+            sd = math.sqrt(sum(r["n"] * (r[f"var_{c}"] + (r[f"mean_{c}"] - means[c]) ** 2) for r in own) / n)
+            sds[c] = sd if sd > 1e-9 * abs(means[c]) else 1.0
+        found.append(TrainingPart(group, Encoding(means, sds, levels), counts))
+    return found
+
+
+def fit_logistic_models(rows: DataFrame, part: str, trainings: Sequence[TrainingPart]) -> list[FittedModel]:
+    """One logistic model per training part, with balanced weights, all fitted in the same passes over ``rows``."""
+    unscaled = Encoding(dict.fromkeys(NUMERIC_FEATURES, 0.0), dict.fromkeys(NUMERIC_FEATURES, 1.0), trainings[0].encoding.levels)
+    n = sum(max(t.counts[label] for t in trainings) for label in (0, 1))
+    design = rows.select(F.col(part).cast("int").alias("part"), F.col(LABEL).cast("int").alias("label"), unscaled.features().alias("features"))
+    design = design.coalesce(max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))).persist()
+    others = len(unscaled.feature_names) - len(NUMERIC_FEATURES)
+
+    def padded(values: dict[str, float], fill: float) -> np.ndarray:
+        return np.array([*(values[c] for c in NUMERIC_FEATURES), *[fill] * others])
+
+    batch = [
+        Training(
+            t.parts, padded(t.encoding.means, 0.0), padded(t.encoding.sds, 1.0),
+            tuple(sum(t.counts.values()) / (2.0 * t.counts[label]) for label in (0, 1)),
+        )
+        for t in trainings
+    ]
+    try:
+        return [FittedModel(t.encoding, model) for t, model in zip(trainings, fit_together(design, batch, C), strict=True)]
+    finally:
+        design.unpersist()
+
+
+def fit_logistic_model(rows: DataFrame) -> FittedModel:
     """Fit encoding, balanced weights and the L2-penalized logistic model on ``rows``."""
-    enc = fit_encoding(rows)
-    train, n = _training_set(rows, enc, counts)
-    total_weight = float(n)  # balanced weights sum to the row count
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="weight",
-        regParam=1.0 / (C * total_weight),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        family="binomial",
-        maxIter=max_iter,
-        tol=tol,
-    )
-    return FittedModel(enc, lr.fit(train))
+    whole = rows.withColumn("part", F.lit(0))
+    return fit_logistic_models(whole, "part", training_parts(whole, "part", [[0]]))[0]
 
 
-def fit_tree_model(rows: DataFrame, seed: int = SEED, counts: dict[int, int] | None = None) -> FittedModel:
+def fit_tree_model(
+    rows: DataFrame, seed: int = SEED, counts: dict[int, int] | None = None, encoding: Encoding | None = None
+) -> FittedModel:
     """Fit encoding, balanced weights and the weighted Gini tree on ``rows``.
 
     On a label of 0 and 1 the variance is half the Gini impurity, so a regression
     tree makes the same splits.  A classification tree would merge leaves that
-    predict the same class, and lose their different shares of no-shows.
+    predict the same class, and lose their different shares of no-shows.  ``counts``
+    and ``encoding``, when the caller knows them, spare the jobs that find them.
     """
-    enc = fit_encoding(rows)
+    enc = encoding or fit_encoding(rows)
     train, _ = _training_set(rows, enc, counts)
     dt = DecisionTreeRegressor(
         featuresCol="features",
@@ -343,8 +390,8 @@ COEFFICIENT_SCHEMA = StructType([StructField("feature", StringType(), False), St
 
 def coefficients(spark: SparkSession, fitted: FittedModel) -> DataFrame:
     """One row per feature, in feature order: its coefficient in the log-odds."""
-    values = fitted.model.coefficients.toArray().tolist()
-    return spark.createDataFrame(list(zip(fitted.encoding.feature_names, map(float, values))), COEFFICIENT_SCHEMA)
+    values = fitted.model.coefficients
+    return spark.createDataFrame(list(zip(fitted.encoding.feature_names, values, strict=True)), COEFFICIENT_SCHEMA)
 
 
 def top_coefficients(coefs: DataFrame, k: int | None = 10) -> DataFrame:
@@ -368,11 +415,10 @@ def top_coefficients(coefs: DataFrame, k: int | None = 10) -> DataFrame:
 
 def linear_probability(fitted: FittedModel) -> Column:
     """Logistic probability as a column expression; null when a numeric input is null."""
-    lr = fitted.model
-    eta = F.lit(float(lr.intercept))
-    for w, x in zip(lr.coefficients.toArray().tolist(), fitted.encoding.feature_columns()):
+    eta = F.lit(fitted.model.intercept)
+    for w, x in zip(fitted.model.coefficients, fitted.encoding.feature_columns(), strict=True):
         if w != 0.0:
-            eta = eta + F.lit(float(w)) * x
+            eta = eta + F.lit(w) * x
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
@@ -404,31 +450,35 @@ def tree_scores(rows: DataFrame, fitted: FittedModel) -> DataFrame:
     return fitted.transform(rows).select("appointment_id", LABEL, "probability")
 
 
-def fold_sizes(counts: dict[int, int], k: int) -> dict[int, dict[int, int]]:
-    """Rows per label in each fold: rank ``r`` of a class goes to fold ``r mod k``."""
-    return {f: {label: (n - f + k - 1) // k for label, n in counts.items()} for f in range(k)}
+def held_out_probability(fitted: Sequence[FittedModel], part: str = "fold") -> Column:
+    """The logistic probability by the model at the place that the int column ``part`` names."""
+    chance = F.lit(None).cast("double")
+    for place, model in enumerate(fitted):
+        chance = F.when(F.col(part) == place, linear_probability(model)).otherwise(chance)
+    return chance
 
 
-def _fold_fits(rows: DataFrame, k: int, seed: int) -> tuple[DataFrame, list, dict[int, int]]:
-    """Persisted fold assignment and one task per (model, fold): fit outside the fold, AUC inside it."""
-    counts = class_counts(rows)
-    folded = stratified_folds(rows, k, seed).persist()
-    sizes = fold_sizes(counts, k)
-    fits = {"logistic": fit_logistic_model, "tree": fit_tree_model}
+def _fold_trainings(folded: DataFrame, k: int) -> list[TrainingPart]:
+    """For each fold the other ones as training rows, and at the end all rows."""
+    return training_parts(folded, "fold", [*([i for i in range(k) if i != f] for f in range(k)), range(k)])
+
 
-    def task(name: str, f: int):
-        def run() -> tuple[str, int, float | None]:
-            train = folded.where(F.col("fold") != f).drop("fold")
-            test = folded.where(F.col("fold") == f).drop("fold")
-            train_counts = {label: counts[label] - sizes[f][label] for label in counts}
-            fitted = fits[name](train, counts=train_counts)
-            n_test = sum(sizes[f].values())
-            auc = ranking_metrics(fitted.transform(test), "probability", LABEL, max_distinct=n_test).first()["auc"]
-            return name, f, (float(auc) if auc is not None else None)
+def _fit_trees(folded: DataFrame, trainings: Sequence[TrainingPart], parallelism: int = CV_PARALLELISM) -> list[FittedModel]:
+    def fit(t: TrainingPart) -> FittedModel:
+        return fit_tree_model(folded.where(F.col("fold").isin(*t.parts)), counts=t.counts, encoding=t.encoding)
 
-        return run
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(fit, trainings))
 
-    return folded, [task(name, f) for f in range(k) for name in fits], counts
+
+def _held_out_auc(folded: DataFrame, logistic: Sequence[FittedModel], trees: Sequence[FittedModel]) -> list[tuple]:
+    """``(model, fold, auc)`` of both models on every fold that they were not trained on, from one ranking of all scores."""
+    scored = folded.select(F.lit("logistic").alias("model"), "fold", LABEL, held_out_probability(logistic).alias("probability"))
+    for fold, tree in enumerate(trees):
+        own = tree.transform(folded.where(F.col("fold") == fold))
+        scored = scored.union(own.select(F.lit("tree"), "fold", LABEL, "probability"))
+    ranked = {(r["model"], r["fold"]): r["auc"] for r in ranking_metrics(scored, "probability", LABEL, by=("model", "fold")).collect()}
+    return [(name, fold, ranked.get((name, fold))) for fold in range(len(trees)) for name in ("logistic", "tree")]
 
 
 CV_SCHEMA = StructType(
@@ -437,49 +487,45 @@ CV_SCHEMA = StructType(
 )
 
 
-def cross_validated_auc(
-    rows: DataFrame, k: int = FOLDS, seed: int = SEED, parallelism: int = CV_PARALLELISM
-) -> DataFrame:
-    """Held-out ROC AUC per (model, fold); all preprocessing is refitted on each training part.
-
-    The fold assignment is persisted once; the ``2·k`` fits then run as
-    concurrent Spark jobs.  Only the fitted parameters and one AUC per fit
-    reach the Spark driver.
-    """
-    folded, tasks, _ = _fold_fits(rows, k, seed)
+def cross_validated_auc(rows: DataFrame, k: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Held-out ROC AUC per (model, fold); all preprocessing is refitted on each training part."""
+    folded = stratified_folds(rows, k, seed).persist()
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(lambda t: t(), tasks))
+        trainings = _fold_trainings(folded, k)[:k]
+        found = _held_out_auc(folded, fit_logistic_models(folded, "fold", trainings), _fit_trees(folded, trainings))
     finally:
         folded.unpersist()
-    return rows.sparkSession.createDataFrame(results, CV_SCHEMA)
+    return rows.sparkSession.createDataFrame(found, CV_SCHEMA)
 
 
 VALIDATION_SCHEMA = "test_year int, n_train long, n_test long, no_show_rate double, auc double, average_precision double"
 
 
-def temporal_validation(rows: DataFrame, parallelism: int = CV_PARALLELISM) -> DataFrame:
+def temporal_validation(rows: DataFrame) -> DataFrame:
     """How well a model of all earlier years ranks the visits of each year, in the order of years.
 
     ``rows`` are model rows of resolved visits with their ``year``; they are read
-    several times for each year, so they should be stored.  Years without both
-    outcomes, or without both in the years before, are left out.
+    several times, so they should be stored.  Years without both outcomes, or without
+    both in the years before, are left out.
     """
     counts = {(r["year"], r[LABEL]): r["count"] for r in rows.groupBy("year", LABEL).count().collect()}
-
-    def validate(year: int) -> tuple | None:
-        train = {label: sum(n for (y, own), n in counts.items() if own == label and y < year) for label in (0, 1)}
-        test = {label: counts.get((year, label), 0) for label in (0, 1)}
-        if not (all(train.values()) and all(test.values())):
-            return None
-        fitted = fit_logistic_model(rows.where(F.col("year") < year), counts=train)
-        n_test = sum(test.values())
-        scored = fitted.transform(rows.where(F.col("year") == year))
-        quality = ranking_metrics(scored, "probability", LABEL, max_distinct=n_test).first()
-        return year, sum(train.values()), n_test, test[1] / n_test, quality["auc"], quality["average_precision"]
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        found = [row for row in pool.map(validate, sorted({year for year, _ in counts})) if row]
+    years = sorted({year for year, _ in counts})
+
+    def both(chosen: Iterable[int]) -> bool:
+        return all(any((year, label) in counts for year in chosen) for label in (0, 1))
+
+    tested = [year for year in years if both([year]) and both([y for y in years if y < year])]
+    if not tested:
+        return rows.sparkSession.createDataFrame([], VALIDATION_SCHEMA)
+    trainings = training_parts(rows, "year", [[y for y in years if y < year] for year in tested])
+    place = F.array_position(F.array(*map(F.lit, tested)), F.col("year")) - 1
+    scored = rows.withColumn("place", place.cast("int")).where("place >= 0")
+    scored = scored.withColumn("probability", held_out_probability(fit_logistic_models(rows, "year", trainings), "place"))
+    ranked = {r["place"]: r for r in ranking_metrics(scored, "probability", LABEL, by=("place",)).collect()}
+    found = []
+    for at, (year, training) in enumerate(zip(tested, trainings, strict=True)):
+        n_test, quality = sum(counts[year, label] for label in (0, 1)), ranked[at]
+        found.append((year, sum(training.counts.values()), n_test, counts[year, 1] / n_test, quality["auc"], quality["average_precision"]))
     return rows.sparkSession.createDataFrame(found, VALIDATION_SCHEMA).orderBy("test_year")
 
 
@@ -567,18 +613,14 @@ METRICS_SCHEMA = StructType(
 def train_and_evaluate(rows: DataFrame, k: int = FOLDS, seed: int = SEED) -> TrainingResult:
     """Cross-validate both models, refit them on all rows and evaluate on those rows.
 
-    ``rows`` should be persisted (or a stored table): it is read once per fit.
+    ``rows`` should be persisted (or a stored table): they are read several times.
     """
     spark = rows.sparkSession
-    folded, tasks, counts = _fold_fits(rows, k, seed)
-    n = sum(counts.values())
+    folded = stratified_folds(rows, k, seed).persist()
     try:
-        # The two refits on all rows run alongside the fold fits.
-        with ThreadPoolExecutor(max_workers=CV_PARALLELISM) as pool:
-            lr_job = pool.submit(fit_logistic_model, rows, counts=counts)
-            dt_job = pool.submit(fit_tree_model, rows, counts=counts)
-            cv_rows = list(pool.map(lambda t: t(), tasks))
-            logistic, tree = lr_job.result(), dt_job.result()
+        trainings = _fold_trainings(folded, k)
+        (*held_out, logistic), (*held_out_trees, tree) = fit_logistic_models(folded, "fold", trainings), _fit_trees(folded, trainings)
+        cv_rows = _held_out_auc(folded, held_out, held_out_trees)
     finally:
         folded.unpersist()
     cv = spark.createDataFrame(cv_rows, CV_SCHEMA)
@@ -589,9 +631,9 @@ def train_and_evaluate(rows: DataFrame, k: int = FOLDS, seed: int = SEED) -> Tra
         return mu, math.sqrt(sum((v - mu) ** 2 for v in vals) / len(vals))
 
     scores = score_appointments(rows, logistic)
-    lr_metrics = ranking_metrics(scores, "probability", LABEL, max_distinct=n).first()
+    lr_metrics = ranking_metrics(scores, "probability", LABEL).first()
     t_scores = tree_scores(rows, tree)
-    dt_metrics = ranking_metrics(t_scores, "probability", LABEL, max_distinct=n).first()
+    dt_metrics = ranking_metrics(t_scores, "probability", LABEL).first()
     lr_mu, lr_sd = mean_std("logistic")
     dt_mu, dt_sd = mean_std("tree")
     metrics = spark.createDataFrame(

@@ -6,20 +6,20 @@ of the input files, so they are reused exactly while the input is unchanged:
 * the model rows are written once and read back, which persists the feature
   table and cuts the lineage of the master joins (every fit, and every refit
   after a lost executor, re-reads committed files);
-* fitted models are saved with MLlib's writer together with their encoding, so
-  scoring queries load the model the training job fitted instead of refitting.
+* fitted models are saved together with their encoding, so scoring queries load
+  the model the training job fitted instead of refitting.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.histogram import equal_width_histogram
+from ..functions.logistic import LinearModel
 from ..operators import master as M
 from ..operators import model as ML
 from ..sources import store
@@ -29,6 +29,7 @@ from .jobs import run_concurrently
 _MASTER_TABLES = ("appointment", "patient", "insurance_type", "clinic_location", "provider", "screening_type",
                   "screening")
 _DONE = "done/_SUCCESS"
+_LINEAR_SCHEMA = "coefficients array<double>, intercept double"
 
 
 def _model_dir(spark: SparkSession, path: str) -> str:
@@ -49,7 +50,10 @@ def model_table(spark: SparkSession, path: str) -> DataFrame:
 def _save(spark: SparkSession, fitted: ML.FittedModel, model_dir: str) -> None:
     enc = fitted.encoding
     version = store.version_path(model_dir, store.next_version(spark, model_dir))
-    fitted.model.write().save(f"{version}/model")
+    if isinstance(fitted.model, LinearModel):
+        spark.createDataFrame([(fitted.model.coefficients, fitted.model.intercept)], _LINEAR_SCHEMA).write.parquet(f"{version}/model")
+    else:
+        fitted.model.write().save(f"{version}/model")
     payload = json.dumps({"means": enc.means, "sds": enc.sds, "levels": enc.levels})
     spark.createDataFrame([(payload,)], "encoding string").write.parquet(f"{version}/encoding")
     spark.createDataFrame([], "done boolean").write.parquet(f"{version}/done")
@@ -61,13 +65,17 @@ def _load(spark: SparkSession, model_dir: str, kind) -> ML.FittedModel | None:
         return None
     base = store.version_path(model_dir, version)
     enc = json.loads(spark.read.parquet(f"{base}/encoding").first()["encoding"])
-    return ML.FittedModel(ML.Encoding(enc["means"], enc["sds"], enc["levels"]), kind.load(f"{base}/model"))
+    if kind is LinearModel:
+        model = LinearModel(**spark.read.parquet(f"{base}/model").first().asDict())
+    else:
+        model = kind.load(f"{base}/model")
+    return ML.FittedModel(ML.Encoding(enc["means"], enc["sds"], enc["levels"]), model)
 
 
 def fitted_logistic(spark: SparkSession, path: str) -> ML.FittedModel:
     """The logistic model fitted on all model rows of this input (loaded when already saved)."""
     model_dir = f"{_model_dir(spark, path)}/logistic"
-    fitted = _load(spark, model_dir, LogisticRegressionModel)
+    fitted = _load(spark, model_dir, LinearModel)
     if fitted is None:
         fitted = ML.fit_logistic_model(model_table(spark, path))
         _save(spark, fitted, model_dir)

@@ -76,8 +76,8 @@ def test_logistic_reaches_the_exact_optimum(spark, rows):
     n, n1 = len(y), y.sum()
     w = np.where(y == 1, n / (2 * n1), n / (2 * (n - n1)))
     beta = _newton(X, y, w)
-    assert np.abs(fitted.model.coefficients.toArray() - beta[:-1]).max() < 1e-4
-    assert abs(fitted.model.intercept - beta[-1]) < 1e-4
+    assert np.abs(fitted.model.coefficients - beta[:-1]).max() < 1e-8
+    assert abs(fitted.model.intercept - beta[-1]) < 1e-8
     # Population deviation, and levels sorted by code point.
     ages = np.array([r["age"] for r in data])
     assert enc.sds["age"] == pytest.approx(ages.std(ddof=0))
@@ -100,15 +100,30 @@ def test_folds_don_t_depend_on_further_columns(rows):
     assert with_status == {r["appointment_id"]: r["fold"] for r in ML.stratified_folds(rows).collect()}
 
 
-def test_expression_scoring_matches_mllib(spark, rows):
+def test_probabilities_match_mllib(spark, rows):
+    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     fitted = ML.fit_logistic_model(rows)
     ours = {r["appointment_id"]: r["probability"] for r in fitted.transform(rows).collect()}
-    vec = rows.select("appointment_id", array_to_vector(fitted.encoding.features()).alias("features"))
-    theirs = fitted.model.transform(vec).select("appointment_id", vector_to_array("probability")[1].alias("p"))
-    for r in theirs.collect():
-        assert ours[r["appointment_id"]] == pytest.approx(r["p"], abs=1e-12)
+    weighted = ML.balanced_weights(rows).select(
+        "appointment_id", F.col("no_show").alias("label"), "weight", array_to_vector(fitted.encoding.features()).alias("features")
+    )
+    # The same objective, divided by the sum of the weights.
+    theirs = LogisticRegression(weightCol="weight", regParam=1 / 600, standardization=False, maxIter=1000, tol=1e-12).fit(weighted)
+    for r in theirs.transform(weighted).select("appointment_id", vector_to_array("probability")[1].alias("p")).collect():
+        assert ours[r["appointment_id"]] == pytest.approx(r["p"], abs=1e-5)
+
+
+def test_models_fitted_together_equal_models_fitted_alone(rows):
+    folded = ML.stratified_folds(rows.where("gender <> 'O' or appointment_id % 7 = 0"))
+    trainings = ML.training_parts(folded, "fold", [[1, 2, 3, 4], [0, 2], range(5)])
+    for training, together in zip(trainings, ML.fit_logistic_models(folded, "fold", trainings), strict=True):
+        alone = ML.fit_logistic_model(folded.where(F.col("fold").isin(*training.parts)))
+        mine, own = (dict(zip(m.encoding.feature_names, m.model.coefficients, strict=True)) for m in (together, alone))
+        assert {name: mine[name] for name in own} == pytest.approx(own, abs=1e-8)
+        assert not any(value for name, value in mine.items() if name not in own)
+        assert together.encoding.sds == pytest.approx(alone.encoding.sds)
 
 
 def test_tree_laws(spark, rows):
@@ -187,7 +202,7 @@ def test_scoring_records_handles_nulls_and_unseen_levels(spark, rows):
     assert got[1]["probability"] is None and got[1]["risk_tier"] is None
     p2 = got[2]["probability"]
     assert 0 < p2 < 1 and got[2]["show_probability"] == pytest.approx(1 - p2)
-    coef = dict(zip(fitted.encoding.feature_names, fitted.model.coefficients.toArray()))
+    coef = dict(zip(fitted.encoding.feature_names, fitted.model.coefficients))
     logit = math.log(got[3]["probability"] / (1 - got[3]["probability"]))
     assert logit - math.log(p2 / (1 - p2)) == pytest.approx(coef["coverage_type_Private"], abs=1e-9)
 
