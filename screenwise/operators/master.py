@@ -80,7 +80,7 @@ _DERIVED_INPUTS = {
     "abnormal": ("result",),
 }
 
-NO_SHOW, COMPLETED = "No-Show", "Completed"
+NO_SHOW, COMPLETED, SCHEDULED = "No-Show", "Completed", "Scheduled"
 ABNORMAL_RESULTS = ("Positive", "Abnormal")
 
 

@@ -24,13 +24,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel, DecisionTreeRegressor, IsotonicRegression, IsotonicRegressionModel,
+)
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from ..functions.logistic import LinearModel, Training, fit_together
 from ..functions.ranking import ranking_metrics
+from ..sources.store import materialize
 from .risk import risk_tier
 from .sql_fragments import MASTER_CTE
 
@@ -63,7 +66,7 @@ ROWS_PER_FOLD_BUCKET = 1_000_000
 ROWS_PER_FIT_PARTITION = 200_000
 # So many trees are fitted at a time, as with the ``parallelism`` of MLlib's
 # CrossValidator; each holds its own copy of the training rows in memory.
-CV_PARALLELISM = 3
+CV_PARALLELISM = 6
 
 
 def settings_key() -> str:
@@ -335,7 +338,8 @@ def fit_logistic_models(rows: DataFrame, part: str, trainings: Sequence[Training
     unscaled = Encoding(dict.fromkeys(NUMERIC_FEATURES, 0.0), dict.fromkeys(NUMERIC_FEATURES, 1.0), trainings[0].encoding.levels)
     n = sum(max(t.counts[label] for t in trainings) for label in (0, 1))
     design = rows.select(F.col(part).cast("int").alias("part"), F.col(LABEL).cast("int").alias("label"), unscaled.features().alias("features"))
-    design = design.coalesce(max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))).persist()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    design = design.repartition(max(math.ceil(n / ROWS_PER_FIT_PARTITION), min(cores, math.ceil(n / 10_000)))).persist()
     others = len(unscaled.feature_names) - len(NUMERIC_FEATURES)
 
     def padded(values: dict[str, float], fill: float) -> np.ndarray:
@@ -415,10 +419,15 @@ def top_coefficients(coefs: DataFrame, k: int | None = 10) -> DataFrame:
 
 def linear_probability(fitted: FittedModel) -> Column:
     """Logistic probability as a column expression; null when a numeric input is null."""
+    encoding = fitted.encoding
+    weights = dict(zip(encoding.feature_names, fitted.model.coefficients, strict=True))
     eta = F.lit(fitted.model.intercept)
-    for w, x in zip(fitted.model.coefficients, fitted.encoding.feature_columns(), strict=True):
-        if w != 0.0:
-            eta = eta + F.lit(w) * x
+    for c in NUMERIC_FEATURES:
+        eta = eta + F.lit(weights[c]) * (F.col(c).cast("double") - F.lit(encoding.means[c])) / F.lit(encoding.sds[c])
+    for c in CATEGORICAL_FEATURES:  # one lookup per column keeps the generated code small
+        levels = [F.lit(value) for level in encoding.levels[c] for value in (level, weights[f"{c}_{level}"])]
+        if levels:
+            eta = eta + F.coalesce(F.try_element_at(F.create_map(*levels), F.col(c)), F.lit(0.0))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
@@ -463,12 +472,16 @@ def _fold_trainings(folded: DataFrame, k: int) -> list[TrainingPart]:
     return training_parts(folded, "fold", [*([i for i in range(k) if i != f] for f in range(k)), range(k)])
 
 
-def _fit_trees(folded: DataFrame, trainings: Sequence[TrainingPart], parallelism: int = CV_PARALLELISM) -> list[FittedModel]:
-    def fit(t: TrainingPart) -> FittedModel:
+def _fit_both(folded: DataFrame, trainings: Sequence[TrainingPart]) -> tuple[list[FittedModel], list[FittedModel]]:
+    """The logistic models and the trees of all training parts, fitted side by side."""
+
+    def fit_tree(t: TrainingPart) -> FittedModel:
         return fit_tree_model(folded.where(F.col("fold").isin(*t.parts)), counts=t.counts, encoding=t.encoding)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(fit, trainings))
+    with ThreadPoolExecutor(max_workers=CV_PARALLELISM) as pool:
+        logistic = pool.submit(fit_logistic_models, folded, "fold", trainings)
+        trees = list(pool.map(fit_tree, trainings))
+        return logistic.result(), trees
 
 
 def _held_out_auc(folded: DataFrame, logistic: Sequence[FittedModel], trees: Sequence[FittedModel]) -> list[tuple]:
@@ -492,12 +505,46 @@ def cross_validated_auc(rows: DataFrame, k: int = FOLDS, seed: int = SEED) -> Da
     folded = stratified_folds(rows, k, seed).persist()
     try:
         trainings = _fold_trainings(folded, k)[:k]
-        found = _held_out_auc(folded, fit_logistic_models(folded, "fold", trainings), _fit_trees(folded, trainings))
+        found = _held_out_auc(folded, *_fit_both(folded, trainings))
     finally:
         folded.unpersist()
     return rows.sparkSession.createDataFrame(found, CV_SCHEMA)
 
 
+@dataclass
+class CalibratedModel:
+    """A no-show model of resolved visits whose scores are turned into true probabilities."""
+
+    model: FittedModel
+    calibration: IsotonicRegressionModel
+    held_out: DataFrame
+
+    def probability(self, scored: DataFrame) -> DataFrame:
+        """``scored`` with the calibrated ``probability`` of its ``score`` and the ``risk_tier``."""
+        out = self.calibration.setFeaturesCol("score").setPredictionCol("probability").transform(scored)
+        return out.withColumn("risk_tier", risk_tier(F.col("probability")))
+
+
+def calibrate(rows: DataFrame, k: int = FOLDS, seed: int = SEED) -> CalibratedModel:
+    """Fit the logistic model on resolved visits and learn from held-out scores what they mean.
+
+    ``held_out`` gives each row of ``rows`` the ``score`` of a model that was fitted without its
+    fold.  The calibration is the never falling function of the score that comes closest
+    to the outcomes; rows with the same probability have that share of no-shows.  It pools
+    neighbouring scores within ranges first and then across them.  The pools that are left
+    have rising shares of whole numbers, so of ``n`` rows there are fewer than ``2 n^(2/3)``.
+    """
+    folded = stratified_folds(rows, k, seed).persist()
+    try:
+        *held_out, model = fit_logistic_models(folded, "fold", _fold_trainings(folded, k))
+        scores = materialize(folded.select("appointment_id", LABEL, held_out_probability(held_out).alias("score")))
+    finally:
+        folded.unpersist()
+    shares = scores.groupBy("score").agg(F.avg(F.col(LABEL)).alias("share"), F.count("*").cast("double").alias("rows"))
+    calibration = IsotonicRegression(featuresCol="score", labelCol="share", weightCol="rows").fit(shares)
+    return CalibratedModel(model, calibration, scores)
+
+
 VALIDATION_SCHEMA = "test_year int, n_train long, n_test long, no_show_rate double, auc double, average_precision double"
 
 
@@ -618,8 +665,7 @@ def train_and_evaluate(rows: DataFrame, k: int = FOLDS, seed: int = SEED) -> Tra
     spark = rows.sparkSession
     folded = stratified_folds(rows, k, seed).persist()
     try:
-        trainings = _fold_trainings(folded, k)
-        (*held_out, logistic), (*held_out_trees, tree) = fit_logistic_models(folded, "fold", trainings), _fit_trees(folded, trainings)
+        (*held_out, logistic), (*held_out_trees, tree) = _fit_both(folded, _fold_trainings(folded, k))
         cv_rows = _held_out_auc(folded, held_out, held_out_trees)
     finally:
         folded.unpersist()

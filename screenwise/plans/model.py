@@ -172,6 +172,23 @@ def score_scheduled_appointments(spark: SparkSession, path: str) -> DataFrame:
     return ML.score_records(records, fitted)
 
 
+def calibrated_noshow_risk(spark: SparkSession, path: str) -> DataFrame:
+    """True no-show probability and risk tier of resolved visits, from models that haven't seen them.
+
+    Keeps the model of all resolved visits with its calibration, and writes score,
+    probability and risk tier of the visits still scheduled.
+    """
+    master = M.build_master(load_tables(spark, path), ML.MODEL_MASTER_COLUMNS)
+    rows = store.materialize(ML.model_rows(master.where(F.col("status").isin(M.COMPLETED, M.NO_SHOW, M.SCHEDULED))))
+    calibrated = ML.calibrate(rows.where(F.col("status") != M.SCHEDULED))
+    base = f"{_model_dir(spark, path)}/calibrated"
+    _save(spark, calibrated.model, f"{base}/logistic")
+    calibrated.calibration.write().save(store.version_path(f"{base}/calibration", store.next_version(spark, f"{base}/calibration")))
+    waiting = rows.where(F.col("status") == M.SCHEDULED).select("appointment_id", ML.linear_probability(calibrated.model).alias("score"))
+    store.write_version(calibrated.probability(waiting), f"{base}/scheduled")
+    return calibrated.probability(calibrated.held_out)
+
+
 def train_and_evaluate(spark: SparkSession, path: str) -> DataFrame:
     """Train and evaluate both models; save them and write scores, confusion matrix, report and coefficients."""
     model_dir = _model_dir(spark, path)

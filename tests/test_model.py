@@ -227,3 +227,31 @@ def test_temporal_validation_trains_on_earlier_years_only(rows):
     again = ML.temporal_validation(dated.where("year < 2023")).first()
     assert again["auc"] == pytest.approx(found[0]["auc"]) and 0 < again["average_precision"] <= 1
     assert ML.temporal_validation(dated.where("year = 2021")).collect() == []
+
+
+def _pooled(points):
+    """The closest never falling values for ``(score, outcome)`` pairs: neighbours in the wrong order are pooled."""
+    pools = []
+    for score in sorted({s for s, _ in points}):
+        own = [y for s, y in points if s == score]
+        pools.append([[score], sum(own), len(own)])
+        while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
+            scores, total, n = pools.pop()
+            pools[-1] = [pools[-1][0] + scores, pools[-1][1] + total, pools[-1][2] + n]
+    return {score: total / n for scores, total, n in pools for score in scores}
+
+
+def test_calibrated_probabilities_are_the_closest_rising_ones(spark, rows):
+    few = rows.withColumns({"age": F.round("age", -1), "lead_time_days": F.lit(5)}).select(*rows.columns)  # many equal scores
+    few = few.withColumns({c: F.lit("x") for c in ML.CATEGORICAL_FEATURES if c != "coverage_type"})
+    for data in (rows, few):
+        calibrated = ML.calibrate(data)
+        found = calibrated.probability(calibrated.held_out).collect()
+        expected = _pooled([(r["score"], r["no_show"]) for r in found])
+        assert len(found) == 600 and {r["score"]: r["probability"] for r in found} == pytest.approx(expected, abs=1e-12)
+        assert all(r["risk_tier"] == ("Low Risk" if r["probability"] < 0.1 else "Moderate Risk" if r["probability"] < 0.2 else "High Risk") for r in found)
+    # The scores come from models that were fitted on the other folds.
+    folded = ML.stratified_folds(rows)
+    alone = ML.fit_logistic_model(folded.where("fold <> 2")).transform(folded.where("fold = 2"))
+    scores = {r["appointment_id"]: r["score"] for r in ML.calibrate(rows).held_out.collect()}
+    assert all(scores[r["appointment_id"]] == pytest.approx(r["probability"], abs=1e-8) for r in alone.collect())
