@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by thei
 form; each different value is an entity to protect.  A term in the same document can
 reveal it even when the value itself is gone.  How strongly follows from the corpus:
 with document counts ``n``, the term tells ``log2(N * n(both) / (n(entity) * n(term)))``
-bits about an entity that holds ``log2(N / n(entity))`` bits.  Terms that tell a large
-part of that are replaced by a general word, those that tell nearly all are removed.
+bits about an entity that holds ``log2(N / n(entity))`` bits.  What matters is how many
+bits the term leaves unknown, which hardly depends on the size of the corpus: terms
+that leave few are replaced by a general word, those that leave hardly any are removed.
 Most values and the words that reveal them are rare, so every pair counts; as a few
 documents say less than many, the estimate leans a little towards "tells nothing".
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.llm.exact_dedup import columns_of
 from screenwise.sources.store import materialize
 
 #: In each pattern a match can only begin where the leftmost one would, so that long runs
@@ -31,6 +33,8 @@ REMOVED, GENERALISED = "remove", "generalise"
 KINDS = (*PATTERNS, GENERALISED, REMOVED)
 #: So many documents in which a term would say nothing about an entity are added to those that have the term.
 PRIOR_DOCUMENTS = 0.5
+#: A term that tells a smaller share of an entity's bits stays: the entity is then in so many documents that any word leaves little unknown.
+LEAST_SHARE = 0.5
 #: A word, with inner hyphens, apostrophes and joiners.
 TERM = r"[\p{L}\p{M}\p{N}]++(?:['\u2019\u2010\u2011\u200c\u200d-][\p{L}\p{M}\p{N}]++)*+"
 #: Matches are put together in blocks of so many, as adding to a long array copies it.
@@ -130,7 +134,7 @@ def _with_entities(found: DataFrame) -> DataFrame:
     return found.join(own, same).select("in_doc", "in_text", "terms", F.col("sets").alias("entities"))
 
 
-def disclosing_terms(holders: DataFrame, words: DataFrame, total: int, generalise_at: float, remove_at: float) -> DataFrame:
+def disclosing_terms(holders: DataFrame, words: DataFrame, total: int, generalise_bits: float, remove_bits: float) -> DataFrame:
     """Pairs of entity and term of which the term reveals too much, with the ``action`` to take.
 
     ``holders`` comes from :func:`_with_entities`, ``words`` has the array ``words`` of
@@ -144,14 +148,18 @@ def disclosing_terms(holders: DataFrame, words: DataFrame, total: int, generalis
     by_chance = F.col("entity.n_entity") / F.lit(float(total))
     told = F.log2((F.col("both") + PRIOR_DOCUMENTS * by_chance) / (F.col("n_term") + PRIOR_DOCUMENTS) / by_chance)
     held = -F.log2(by_chance)
-    share = F.when(held > 0, told / held).otherwise(0.0)
-    action = F.when(share >= remove_at, REMOVED).when(share >= generalise_at, GENERALISED)
+    unknown, tells = held - told, told >= LEAST_SHARE * held
+    action = F.when(tells & (unknown <= remove_bits), REMOVED).when(tells & (unknown <= generalise_bits), GENERALISED)
     return counted.select("entity", "term", action.alias("action")).where("action is not null")
 
 
-def find_disclosures(docs: DataFrame, generalise_at: float = 0.75, remove_at: float = 0.95) -> DataFrame:
+def find_disclosures(docs: DataFrame, generalise_bits: float = 2.0, remove_bits: float = 1.0) -> DataFrame:
     """Personal data and disclosing terms of every document.
 
+    A term is removed if it leaves at most ``remove_bits`` of an entity unknown, so that one in
+    two documents with the term has the entity, and generalised up to ``generalise_bits``, one
+    in four.
+
     Returns one row per row of ``docs``: ``doc_id``, ``text_key`` (a hash of the text, to
     tell rows with one ``doc_id`` apart) and ``spans``, an array of (``kind``, ``start``,
     ``end``) in the order of :data:`KINDS`, then place.  Kinds are those of the values,
@@ -171,7 +179,7 @@ def find_disclosures(docs: DataFrame, generalise_at: float = 0.75, remove_at: fl
     ))
     words = F.array_distinct(F.transform(F.regexp_extract_all(rest, F.lit(TERM), F.lit(0)), F.lower))
     holders = _with_entities(found)
-    actions = disclosing_terms(holders, searched.select(words.alias("words")), found.count(), generalise_at, remove_at)
+    actions = disclosing_terms(holders, searched.select(words.alias("words")), found.count(), generalise_bits, remove_bits)
     actions = actions.withColumnsRenamed({"entity": "of", "term": "by"})
     seen = holders.select("in_doc", "in_text", F.explode("entities").alias("entity"), "terms").select("in_doc", "in_text", "entity", F.explode("terms").alias("t"))
     acted = seen.join(actions, (seen["entity"] == actions["of"]) & (seen["t.value"] == actions["by"]))
@@ -189,8 +197,9 @@ def sanitise(docs: DataFrame, disclosures: DataFrame) -> DataFrame:
     """
     needed = disclosures.where(F.size("spans") > 0).groupBy(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"))
     needed = needed.agg(F.first("spans").alias("found spans"))
+    spans = needed["found spans"]
     same = docs["doc_id"].eqNullSafe(needed["in_doc"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == needed["in_text"])
-    ordered = F.sort_array(F.transform("found spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
     def replace(state: Column, span: Column) -> Column:
         gap = F.substr(docs["text"], state["at"] + 1, F.greatest(F.lit(0), span["start"] - state["at"]))
@@ -200,5 +209,6 @@ def sanitise(docs: DataFrame, disclosures: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     clean = F.aggregate(ordered, start, replace, lambda state: F.concat(state["text"], F.substr(docs["text"], state["at"] + 1)))
-    columns = [F.when(F.col("found spans").isNull(), docs[c]).otherwise(clean).alias(c) if c == "text" else docs[c] for c in docs.columns]
+    text = F.when(spans.isNull(), docs["text"]).otherwise(clean).alias("text")
+    columns = [text if name == "text" else column for name, column in zip(docs.columns, columns_of(docs), strict=True)]
     return docs.join(needed, same, "left").select(*columns)

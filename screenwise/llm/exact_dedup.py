@@ -15,6 +15,11 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def columns_of(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs`` whatever their names are, also those with dots."""
+    return [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns]
+
+
 def _copies(rows: DataFrame, salts: int) -> DataFrame:
     """Per digest that several rows share: ``texts`` (different ones), ``keep_id`` and ``group_size``.
 
@@ -78,7 +83,7 @@ def rows_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return named(kept)
     text = F.coalesce("text", F.lit(""))
-    others = [F.first(F.struct(*docs.columns)).alias("row")]
+    others = [F.first(F.struct(*columns_of(docs))).alias("row")]
     once = named(repeated).groupBy(F.col("doc_id").alias("kept_id"), sha256(text).alias("kept_text")).agg(*others).select("row.*")
     return named(kept.where("repeats = 1")).union(once)
 

@@ -30,6 +30,8 @@ from screenwise.sources.store import materialize
 
 #: Vectors from which centroids and the share to visit are learned, and how many of them serve as queries there.
 SAMPLE_ROWS, SAMPLE_QUERIES = 16_384, 256
+#: Queries whose cells one task looks for.
+QUERIES_PER_TASK = 250
 #: Most vectors and queries that are compared in one task.
 BLOCK_VECTORS, BLOCK_QUERIES = 50_000, 20_000
 _NEAREST = "query_id long, vec_id long, score double"
@@ -221,7 +223,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cent
         sizes[first, second] = n
     asked = searchable(queries)
     width = index.first.shape[1] + index.second.shape[1]
-    visits = materialize(_visits(asked.where(F.size("embedding") == width), index, sizes, k))
+    asked = asked.where(F.size("embedding") == width).repartition(max(1, math.ceil(asked.count() / QUERIES_PER_TASK)))
+    visits = materialize(_visits(asked, index, sizes, k))
     visitors = dict(visits.groupBy("first").count().collect())  # a row per centroid
 
     first = F.col("first")

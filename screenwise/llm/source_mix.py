@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from screenwise.llm.exact_dedup import columns_of
 from screenwise.sources.store import materialize
 
 #: Draws fall into this many slices per source; only one slice of a source is ever ordered row by row.
@@ -96,5 +97,5 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     copies = F.when(F.max("size") > 0, F.round(F.max("taken") / F.max("size"))).otherwise(1).cast("int")
     repeats = mix.groupBy(F.col("doc_id").alias("taken_id")).agg(copies.alias("copies")).where("copies > 0")
     joined = docs.join(repeats, docs["doc_id"].eqNullSafe(repeats["taken_id"]))
-    row = F.struct(*[docs[c] for c in docs.columns])
+    row = F.struct(*columns_of(docs))
     return joined.select(F.explode(F.array_repeat(row, repeats["copies"])).alias("row")).select("row.*")

@@ -151,3 +151,18 @@ def test_shards_are_stable_even_and_gapless(spark):
     assert all(larger[r["doc_id"]] == r["grown_shard"] for r in rows)
     assert {r["shard"] for r in sharding.assign_shards(docs, 1).collect()} == {0}
     assert sharding.assign_shards(docs.limit(0), 6).collect() == []
+
+
+def test_disclosing_terms_hardly_depend_on_the_size_of_the_corpus(spark):
+    # Made up: each person has a rare name, a town that a few share, and words that all use.
+    people = [(i, f"Please call name{i} of town{i // 3} in area{i // 20} at x{i}@example.com today") for i in range(60)]
+    others = [(1000 + i, f"filler{i} something{i} else") for i in range(600)]
+    spans = []
+    for rows in (people, people + others):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = disclosure.find_disclosures(docs)
+        spans.append({r["doc_id"]: r["spans"] for r in found.collect() if r["doc_id"] < 60})
+    assert spans[0] == spans[1]
+    for i, text in people:
+        by_kind = {s["kind"]: text[s["start"] : s["end"]] for s in spans[0][i]}
+        assert by_kind == {"email": f"x{i}@example.com", "remove": f"name{i}", "generalise": f"town{i // 3}"}
