@@ -9,6 +9,8 @@ from ..operators import diagnosis as DG
 from ..operators import funnel as FN
 from ..operators import recall as RC
 from ..operators import risk as RK
+from ..operators import shrinkage as SH
+from ..operators import waiting as WT
 from ..sources.tables import load_tables
 
 
@@ -55,3 +57,13 @@ def abnormal_to_diagnosis(spark: SparkSession, path: str) -> DataFrame:
 def attendance_history(spark: SparkSession, path: str) -> DataFrame:
     """Each appointment with its patient's attendance record as known at booking."""
     return AT.attendance_history(load_tables(spark, path)["appointment"])
+
+
+def follow_up_survival(spark: SparkSession, path: str, as_of: str = WT.DEFAULT_AS_OF) -> DataFrame:
+    """Share of abnormal screenings still waiting for a follow-up after each number of days."""
+    return WT.follow_up_survival(load_tables(spark, path), as_of)
+
+
+def shrunken_provider_rates(spark: SparkSession, path: str) -> DataFrame:
+    """No-show rates of providers and clinics, pulled towards the overall rate where visits are few."""
+    return SH.shrunken_provider_rates(load_tables(spark, path)["appointment"])

@@ -23,7 +23,9 @@ from screenwise.operators import quality as OQ
 from screenwise.operators import recall as ORC
 from screenwise.operators import reports as OR
 from screenwise.operators import risk as ORK
+from screenwise.operators import shrinkage as OSH
 from screenwise.operators import views as OV
+from screenwise.operators import waiting as OW
 from screenwise.plans import care, dashboard, jobs, model, quality, reports
 from screenwise.sources.schema import TABLE_NAMES
 
@@ -47,6 +49,8 @@ CASES = {
     "abnormal_without_follow_up": (care.abnormal_without_follow_up, OF.ABNORMAL_WITHOUT_FOLLOW_UP_SQL),
     "abnormal_to_diagnosis": (care.abnormal_to_diagnosis, ODG.ABNORMAL_TO_DIAGNOSIS_SQL),
     "attendance_history": (care.attendance_history, OA.ATTENDANCE_HISTORY_SQL),
+    "follow_up_survival": (care.follow_up_survival, OW.FOLLOW_UP_SURVIVAL_SQL),
+    "shrunken_provider_rates": (care.shrunken_provider_rates, OSH.SHRUNKEN_PROVIDER_RATES_SQL),
     "screening_recall": (care.screening_recall, ORC.SCREENING_RECALL_SQL),
     "enforce_constraints": (jobs.enforce_constraints, OCN.QUARANTINED_ROWS_SQL),
     "current_appointments": (jobs.current_appointment_table, OC.CURRENT_APPOINTMENTS_SQL),
