@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Blocks of 64 bits; a filter never has more, so it can always be sent to every task (1 MB).
-BLOOM_BLOCKS = 1 << 17
+#: A filter never has more blocks (of 64 bits), so it can always be sent to every task.
+MOST_BLOCKS = 1 << 21
+KEYS_PER_BLOCK = 4
 BITS_PER_KEY = 4
 
 
@@ -28,8 +29,13 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _block(key: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit("block"), key), F.lit(BLOOM_BLOCKS))
+def blocks_for(n_keys: int) -> int:
+    """Blocks of a filter for so many keys: a power of two, about four keys a block up to the largest size."""
+    return min(MOST_BLOCKS, 1 << (n_keys // KEYS_PER_BLOCK).bit_length())
+
+
+def _block(key: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("block"), key), F.lit(blocks))
 
 
 def _bits(key: Column) -> Column:
@@ -40,9 +46,20 @@ def _bits(key: Column) -> Column:
     return bits
 
 
-def bloom_filter(keys: DataFrame) -> DataFrame:
-    """A blocked Bloom filter of the column ``key``: the non-empty blocks, ``block`` and ``bits``."""
-    return keys.groupBy(_block(F.col("key")).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("bits"))
+def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
+    """A blocked Bloom filter of the column ``key``: the non-empty ones of its ``blocks``, with their ``bits``."""
+    return keys.groupBy(_block(F.col("key"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("bits"))
+
+
+def possible_hits(wanted: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
+    """The rows whose ``wanted`` may be a key of the filter: all that are, and few others.
+
+    The filter goes to every task, so rows are sorted out where they are read.
+    """
+    bits = _bits(F.col("wanted"))
+    return wanted.join(
+        F.broadcast(bloom), (_block(F.col("wanted"), blocks) == bloom["block"]) & (bits.bitwiseAND(bloom["bits"]) == bits)
+    ).select(*wanted.columns)
 
 
 def _key(host: Column, path: Column) -> Column:
@@ -64,19 +81,18 @@ def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow") -> D
     entries = entries.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     entries = entries.withColumn("key", _key(F.col("host"), F.col("path")))
     # No more lengths than the longest listed path has characters.
-    lengths = sorted(r[0] for r in entries.select(F.length("path")).distinct().collect()) or [0]
+    counts = {r["length"]: r["count"] for r in entries.groupBy(F.length("path").alias("length")).count().collect()}
+    lengths, blocks = sorted(counts) or [0], blocks_for(sum(counts.values()))
 
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.array_compact(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]))
-    distinct = urls.select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), "host", "path").distinct()
-    keys = distinct.withColumn("parent", F.explode(parents)).withColumn("start", F.explode(starts))
-    keys = keys.select("of_host", "of_path", _key(F.col("parent"), F.col("start")).alias("wanted"))
-    bloom = bloom_filter(entries)
-    possible = keys.join(
-        F.broadcast(bloom), (_block(F.col("wanted")) == bloom["block"]) & (_bits(F.col("wanted")).bitwiseAND(bloom["bits"]) == _bits(F.col("wanted")))
-    )
+    keys = urls.select("host", "path", F.explode(parents).alias("parent"), starts.alias("starts"))
+    keys = keys.select("host", "path", "parent", F.explode("starts").alias("start"))
+    keys = keys.select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), _key(F.col("parent"), F.col("start")).alias("wanted"))
+    # Only possible hits are shuffled, each once.
+    possible = possible_hits(keys, bloom_filter(entries, blocks), blocks).distinct()
     hits = possible.join(entries, possible["wanted"] == entries["key"])
     best = F.struct(F.length("key").alias("all"), F.length("host").alias("of"), "verdict", "host", "path")
     decided = hits.groupBy("of_host", "of_path").agg(F.max(best).alias("entry"))

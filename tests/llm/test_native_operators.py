@@ -85,6 +85,18 @@ def test_terms_of_all_forms_are_found(spark):
     assert [text[start:end] for kind, start, end in spans if kind == "remove"] == names and len(spans) == len(names) + 1
 
 
+def test_unlisted_urls_are_sorted_out_before_any_shuffle(spark):
+    blocks = url_filter.blocks_for(2000)
+    listed = spark.range(2000).selectExpr("concat('site', id, '.org /') as key")
+    bloom = spark.createDataFrame(url_filter.bloom_filter(listed, blocks).collect(), "block long, bits long")
+    wanted = spark.range(20000).selectExpr("id", "concat('site', id, '.org /') as wanted")
+    possible = url_filter.possible_hits(wanted, bloom, blocks)
+    assert "hashpartitioning" not in possible._jdf.queryExecution().executedPlan().toString()
+    ids = {r["id"] for r in possible.collect()}
+    assert set(range(2000)) <= ids and len(ids) < 2000 + 18000 * 0.05
+    assert url_filter.blocks_for(0) == 1 and url_filter.blocks_for(10**12) == url_filter.MOST_BLOCKS
+
+
 def test_urls(spark):
     listed = [("net", "/", "block"), ("b.net", "/en/", "allow"), ("c.com", "/de", "block"), ("c.com", "/de", "allow"), (None, "/", "block")]
     urls = {
