@@ -33,6 +33,9 @@ from screenwise.sources.store import materialize
 
 BLOCK_BYTES = 1 << 20
 HASH_SEED = 42
+#: Bits whose number is one coordinate of the embedding.  Short segments make small cells but more neighbours:
+#: with two bits, N evenly spread fingerprints leave about N * N / 7,000,000 pairs to compare, with four nine times as many.
+SEGMENT_BITS = 2
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 #: Row ``256 * i + b``: the bits that byte ``i`` of a hash sets when its value is ``b``.
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -90,7 +93,7 @@ def _cells(with_neighbours: bool) -> Column:
     """The grid cells of the column ``fingerprint``: an array of (cell, whether it is a neighbour).
 
     There are four grids, one for each quarter that may be equal.  A cell's number
-    holds the grid, the equal quarter and the bit counts of its sibling's four
+    holds the grid, the equal quarter and the bit counts of its sibling's
     segments.  A step to a neighbour changes the parity of the summed counts, so it
     is enough that fingerprints with an odd sum visit their neighbours.
     """
@@ -98,14 +101,18 @@ def _cells(with_neighbours: bool) -> Column:
     for quarter in range(4):
         equal = F.shiftrightunsigned("fingerprint", 16 * quarter).bitwiseAND(F.lit(0xFFFF))
         sibling = 16 * (quarter ^ 1)
-        counts = [F.bit_count(F.shiftrightunsigned("fingerprint", sibling + 4 * i).bitwiseAND(F.lit(0xF))) for i in range(4)]
-        own = (equal * 4 + quarter) * 5**4 + sum((n * 5**i for i, n in enumerate(counts)), F.lit(0))
+        counts = [
+            F.bit_count(F.shiftrightunsigned("fingerprint", sibling + at).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1)))
+            for at in range(0, 16, SEGMENT_BITS)
+        ]
+        steps = [(SEGMENT_BITS + 1) ** i for i in range(len(counts) + 1)]
+        own = (equal * 4 + quarter) * steps[-1] + sum((n * step for n, step in zip(counts, steps, strict=False)), F.lit(0))
         cells.append(F.struct(own.alias("cell"), F.lit(False).alias("neighbour")))
         if with_neighbours:
             odd = sum(counts, F.lit(0)) % 2 == 1
-            for i, n in enumerate(counts):
-                cells.append(F.when(odd & (n < 4), F.struct((own + 5**i).alias("cell"), F.lit(True).alias("neighbour"))))
-                cells.append(F.when(odd & (n > 0), F.struct((own - 5**i).alias("cell"), F.lit(True).alias("neighbour"))))
+            for n, step in zip(counts, steps, strict=False):
+                cells.append(F.when(odd & (n < SEGMENT_BITS), F.struct((own + step).alias("cell"), F.lit(True).alias("neighbour"))))
+                cells.append(F.when(odd & (n > 0), F.struct((own - step).alias("cell"), F.lit(True).alias("neighbour"))))
     return F.array_compact(F.array(*cells))
 
 
@@ -117,6 +124,9 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must lie between 0 and 3")
+    # A fingerprint makes some thirty rows, so even a small table is worth spreading over all tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fingerprints = fingerprints.repartition(tasks, "fingerprint")
     own = fingerprints.select(F.col("fingerprint").alias("a"), F.explode(_cells(False)).alias("at")).select("a", "at.cell")
     visits = fingerprints.select(F.col("fingerprint").alias("b"), F.explode(_cells(True)).alias("at")).select("b", "at.*")
     once = F.col("neighbour") | (F.col("a") < F.col("b"))
