@@ -101,9 +101,14 @@ def row_checks(table: str, as_of: str = DEFAULT_AS_OF) -> dict[str, F.Column]:
     raise KeyError(table)
 
 
+def row_check_counts(table: str, as_of: str = DEFAULT_AS_OF) -> list[F.Column]:
+    """The number of rows with each defect of :func:`row_checks`, as aggregates named for it."""
+    return [count_where(cond).alias(name) for name, cond in row_checks(table, as_of).items()]
+
+
 def table_check_counts(df: DataFrame, table: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row of defect counts of one table; one aggregation, one scan."""
-    aggs = [count_where(cond).alias(name) for name, cond in row_checks(table, as_of).items()]
+    aggs = row_check_counts(table, as_of)
     if table in DUPLICATE_CHECKS:
         name, key = DUPLICATE_CHECKS[table]
         aggs.append((F.count(F.lit(1)) - F.count_distinct(key)).alias(name))

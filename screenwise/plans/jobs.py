@@ -27,8 +27,8 @@ from ..operators import kpis as K
 from ..operators import master as M
 from ..operators import quality as Q
 from ..operators.constraints import dependency_levels, judge_rows
-from ..operators.current import current_appointments, merge_into
-from ..sources import store
+from ..operators.current import KEY, current_appointments, merge_into
+from ..sources import buckets, store
 from ..sources.conform import conform_schema, conforming_report
 from ..sources.schema import DATE_COLUMNS, PRIMARY_KEYS, RAW_SCHEMAS
 from ..sources.tables import Tables, load_tables, table_path
@@ -163,12 +163,9 @@ def read_typed(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None
     return store.read_latest(spark, f"{out_dir}/{name}")
 
 
-def write_current_appointments(spark: SparkSession, appointment: DataFrame, table_dir: str) -> DataFrame:
+def write_current_appointments(spark: SparkSession, appointment: DataFrame, table_dir: str, n_buckets: int = 1) -> DataFrame:
     """Merge the change log into the stored current appointment table (upsert by key)."""
-    stored = store.read_latest(spark, table_dir)
-    merged = current_appointments(appointment) if stored is None else merge_into(stored, appointment)
-    path = store.write_version(merged, table_dir)
-    return spark.read.parquet(path)
+    return buckets.merge_rows(spark, table_dir, appointment, KEY, merge_into, n_buckets).read(spark, appointment.schema)
 
 
 def write_master(spark: SparkSession, tables: Mapping[str, DataFrame], table_dir: str) -> DataFrame:
@@ -269,8 +266,9 @@ def enforce_constraints(spark: SparkSession, path: str) -> DataFrame:
 
 def current_appointment_table(spark: SparkSession, path: str) -> DataFrame:
     """Merge the appointment change log into the current appointment table and return the stored copy."""
-    table_dir = store.growing_dir(spark, "current_appointment", [table_path(path, "appointment")])
-    return write_current_appointments(spark, Tables(spark, path)["appointment"], table_dir)
+    log = table_path(path, "appointment")
+    table_dir = store.growing_dir(spark, "current_appointment", [log])
+    return write_current_appointments(spark, Tables(spark, path)["appointment"], table_dir, buckets.buckets_for(spark, log))
 
 
 def master_table(spark: SparkSession, path: str) -> DataFrame:

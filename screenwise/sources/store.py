@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -27,7 +28,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -36,7 +37,7 @@ def committed_versions(spark: SparkSession, table_dir: str, marker: str = "_SUCC
 
     A version counts once ``marker`` (a path inside the version folder) exists.
     """
-    fs, p = _hadoop_path(spark, table_dir)
+    fs, p = hadoop_path(spark, table_dir)
     if not fs.exists(p):
         return []
     names = []
@@ -68,7 +69,7 @@ def version_name(number: int) -> str:
 
 def next_version(spark: SparkSession, table_dir: str) -> str:
     """A name that sorts behind every version present, committed or not."""
-    fs, p = _hadoop_path(spark, table_dir)
+    fs, p = hadoop_path(spark, table_dir)
     names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
     return version_name(1 + max((int(n[2:].split("-")[0]) for n in names if n.startswith("v=")), default=-1))
 
@@ -106,7 +107,7 @@ def work_root(spark: SparkSession) -> str:
     if not root and context.getCheckpointDir().isDefined():
         root = context.getCheckpointDir().get()
     if not root:
-        fs, _ = _hadoop_path(spark, ".")
+        fs, _ = hadoop_path(spark, ".")
         if fs.getUri().getScheme() != "file":
             root = f"{fs.getHomeDirectory().toString()}/screenwise"
         elif context.isLocal():

@@ -4,9 +4,10 @@ Per micro-batch only the touched appointments are revisited: their previous
 current versions are retracted from the monthly counts and their new current
 versions added, each expanded to master rows against the static screening
 table.  An older version arriving late leaves its appointment unchanged, so
-its retraction and addition cancel.  The current table and the monthly counts
-are written as versions of the batch, read back from the versions committed
-before it, so a replayed batch neither loses nor double-counts rows.
+its retraction and addition cancel.  The current table is stored in buckets, of
+which a batch rewrites only those that it touches.  The current table and the
+monthly counts are written as versions of the batch, starting from the versions
+committed before it, so a replayed batch neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.current import current_appointments, upsert_latest
+from ..operators.current import KEY, current_appointments, merge_into
 from ..operators.kpis import MONTHLY_VOLUME_COLUMNS
 from ..operators.master import build_master
-from ..sources import store
+from ..sources import buckets, store
 from ..sources.schema import RAW_SCHEMAS
-from ..sources.tables import load_tables
-from .sources import batch_version, before_batch, stream_dir, stream_table
+from ..sources.tables import load_tables, table_path
+from .sources import FILES_PER_BATCH, batch_version, before_batch, stream_dir, stream_table
 
-_APPOINTMENT_COLUMNS = [f.name for f in RAW_SCHEMAS["appointment"].fields]
+_APPOINTMENT = RAW_SCHEMAS["appointment"]
 
 
 def _monthly_contribution(tables: Mapping[str, DataFrame], appointments: DataFrame, sign: int) -> DataFrame:
@@ -38,25 +39,18 @@ def _monthly_contribution(tables: Mapping[str, DataFrame], appointments: DataFra
 
 
 def apply_batch(
-    spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str, batch: DataFrame, batch_id: int
+    spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str, batch: DataFrame, batch_id: int, n_buckets: int = 1
 ) -> None:
     """Fold one micro-batch of appointment rows into the stored current table and monthly counts."""
-    bound = before_batch(batch_id)
-    previous = store.read_latest(spark, f"{out_dir}/current", before=bound)
-    if previous is None:
-        previous = spark.createDataFrame([], RAW_SCHEMAS["appointment"])
-    incoming = current_appointments(batch.select(*_APPOINTMENT_COLUMNS)).persist()
+    incoming = current_appointments(batch.select(*_APPOINTMENT.fieldNames())).persist()
     try:
-        touched = incoming.select("appointment_id")
-        # Keys are never null; saying so lets the semi and anti joins share one exchange of the table.
-        previous = previous.where(F.col("appointment_id").isNotNull())
-        old = previous.join(touched, "appointment_id", "left_semi")
-        new = upsert_latest(old, incoming)
-        current = previous.join(touched, "appointment_id", "left_anti").unionByName(new)
-        store.write_version(current, f"{out_dir}/current", batch_version(batch_id))
+        before = buckets.newest_version(spark, f"{out_dir}/current", before=batch_id)
+        after = buckets.merge_rows(spark, f"{out_dir}/current", incoming, KEY, merge_into, n_buckets, number=batch_id)
+        rewritten = after.changed_since(before)
+        old, new = (v.read(spark, _APPOINTMENT, rewritten).join(incoming.select(KEY), KEY, "left_semi") for v in (before, after))
 
         delta = _monthly_contribution(tables, new, 1).unionByName(_monthly_contribution(tables, old, -1))
-        monthly_before = store.read_latest(spark, f"{out_dir}/monthly", before=bound)
+        monthly_before = store.read_latest(spark, f"{out_dir}/monthly", before=before_batch(batch_id))
         if monthly_before is not None:
             delta = delta.unionByName(monthly_before)
         monthly = (
@@ -79,14 +73,15 @@ def start_monthly_volume(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start the stream: appointment rows from ``source_root``, other tables static."""
     tables = load_tables(spark, source_root)
     rows = stream_table(spark, source_root, "appointment", max_files_per_trigger)
+    n_buckets = buckets.buckets_for(spark, table_path(source_root, "appointment"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, tables, out_dir, batch, batch_id)
+        apply_batch(spark, tables, out_dir, batch, batch_id, n_buckets)
 
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

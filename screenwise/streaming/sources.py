@@ -21,16 +21,17 @@ from ..sources import store
 from ..sources.schema import RAW_SCHEMAS
 from ..sources.tables import table_path
 
+#: So that the first batch of a long history doesn't hold all of it.
+FILES_PER_BATCH = 1000
+
 
 def stream_table(
-    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A raw extract as a streaming DataFrame with its declared schema, files in arrival order."""
     path = table_path(root, name)
-    fs, p = store._hadoop_path(spark, path)
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, p = store.hadoop_path(spark, path)
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         rows = reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
     else:

@@ -19,7 +19,7 @@ from screenwise.operators.current import current_appointments, merge_into, upser
 from screenwise.operators.master import build_master
 from screenwise.operators.risk import risk_tier
 from screenwise.plans import jobs
-from screenwise.sources import store
+from screenwise.sources import buckets, store
 
 from .fixtures import frame, small_fixture, tables
 
@@ -156,8 +156,7 @@ def test_three_batches_merged_in_a_row_keep_every_appointment_once(spark, data_r
     for part in parts:
         stored = jobs.write_current_appointments(spark, part, str(tmp_path / "table"))
     assert sorted(r[0] for r in stored.select("appointment_id").collect()) == expected
-    names = store.committed_versions(spark, str(tmp_path / "table"))
-    assert [int(name.split("-")[0]) for name in names] == [0, 1, 2]
+    assert buckets.version_numbers(spark, str(tmp_path / "table")) == [0, 1, 2]
 
 
 def test_growing_inputs_keep_their_folder_until_a_file_is_replaced(spark, tmp_path):

@@ -14,7 +14,7 @@ from screenwise.operators import kpis as K
 from screenwise.operators import quality as Q
 from screenwise.operators.master import build_master
 from screenwise.plans import dashboard, jobs, quality
-from screenwise.sources import store
+from screenwise.sources import buckets, store
 from screenwise.sources.schema import RAW_SCHEMAS
 from screenwise.sources.tables import load_tables
 from screenwise.streaming import current as SC
@@ -60,10 +60,10 @@ def test_current_appointments_stream_survives_a_restart(spark, data_root, tmp_pa
     table_dir, ckpt = str(tmp_path / "current"), str(tmp_path / "ckpt")
     _add_slices(spark, src, dst, 1, 2)
     SC.start_current_appointments(spark, dst, table_dir, ckpt, max_files_per_trigger=1).awaitTermination()
-    assert len(store.committed_versions(spark, table_dir)) == 2
+    assert buckets.version_numbers(spark, table_dir) == [0, 1]
     _add_slices(spark, src, dst, 3, 4)
     SC.start_current_appointments(spark, dst, table_dir, ckpt, max_files_per_trigger=1).awaitTermination()
-    got = store.read_latest(spark, table_dir)
+    got = buckets.newest_version(spark, table_dir).read(spark, RAW_SCHEMAS["appointment"])
     want = OC.current_appointments(spark.read.parquet(f"{src}/appointment.parquet"))
     assert sorted(rows_of(got)) == sorted(rows_of(want.select(*got.columns)))
 
@@ -73,11 +73,33 @@ def test_replaying_a_batch_changes_nothing(spark, data_root, tmp_path):
     appt = spark.read.parquet(f"{src}/appointment.parquet")
     a, b = appt.randomSplit([0.5, 0.5], seed=3)
     table_dir = str(tmp_path / "current")
-    SC.merge_batch(spark, table_dir, a, 0)
-    first = SC.merge_batch(spark, table_dir, b, 1)
-    replayed = SC.merge_batch(spark, table_dir, b, 1)
-    assert sorted(rows_of(first)) == sorted(rows_of(replayed))
-    assert sorted(rows_of(store.read_latest(spark, table_dir))) == sorted(rows_of(OC.current_appointments(appt)))
+    SC.merge_batch(spark, table_dir, a, 5)
+    first = SC.merge_batch(spark, table_dir, b)
+    replayed = SC.merge_batch(spark, table_dir, b)
+    assert sorted(rows_of(first)) == sorted(rows_of(replayed)) == sorted(rows_of(OC.current_appointments(appt)))
+
+
+def test_a_repeated_batch_of_monthly_counts_counts_once(spark, data_root, tmp_path):
+    tables = load_tables(spark, f"{data_root}/sf0.001")
+    a, b = tables["appointment"].randomSplit([0.5, 0.5], seed=4)
+    for batch_id, batch in ((0, a), (1, b), (1, b)):
+        SM.apply_batch(spark, tables, str(tmp_path), batch, batch_id, 3)
+    want = K.monthly_volume(build_master(tables, K.MONTHLY_VOLUME_COLUMNS))
+    assert rows_of(SM.read_monthly_volume(spark, str(tmp_path))) == rows_of(want)
+
+
+def test_defects_of_batches_add_up(spark, tmp_path):
+    out = str(tmp_path)
+
+    def batch(*keys):
+        return spark.createDataFrame([(key, None) for key in keys], "screening_id long, follow_up_date string")
+
+    # Key 7 repeats within a batch and across batches; the second batch is repeated after a failure.
+    parts = [batch(7, 7, 7, 1), batch(7, 2, None), batch(7, 2, None), batch(2, 3)]
+    for batch_id, part in zip((0, 1, 1, 2), parts, strict=True):
+        SV.count_batch(spark, out, "follow_up", part, batch_id)
+    totals = store.read_latest(spark, f"{out}/follow_up/totals")
+    assert totals.first().asDict() == {"duplicate_screening_id": 5, "null_follow_up_date": 9}
 
 
 def test_monthly_volume_stream_equals_the_batch_result_after_restart(spark, data_root, tmp_path):
@@ -147,4 +169,4 @@ def test_jobs_go_on_when_files_are_added(spark, data_root, tmp_path):
             assert sorted(rows_of(stream(spark, dst)), key=str) == sorted(rows_of(batch(spark, dst)), key=str)
     # The second run took in only the second file, as a batch of its own.
     folder = stream_dir(spark, "current_appointments", dst, ("appointment",))
-    assert len(store.committed_versions(spark, f"{folder}/table")) == 2
+    assert buckets.version_numbers(spark, f"{folder}/table") == [0, 1]
