@@ -124,7 +124,7 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must lie between 0 and 3")
-    # A fingerprint makes some thirty rows, so even a small table is worth spreading over all tasks.
+    # A fingerprint makes some thirty rows, so a small table is worth spreading; one already grouped by it stays as it is.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprints = fingerprints.repartition(tasks, "fingerprint")
     own = fingerprints.select(F.col("fingerprint").alias("a"), F.explode(_cells(False)).alias("at")).select("a", "at.cell")
