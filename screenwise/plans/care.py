@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import attendance as AT
+from ..operators import coverage_trend as CT
 from ..operators import diagnosis as DG
 from ..operators import funnel as FN
 from ..operators import recall as RC
 from ..operators import risk as RK
 from ..operators import shrinkage as SH
+from ..operators import transitions as TR
 from ..operators import waiting as WT
 from ..sources.tables import load_tables
 
@@ -67,3 +69,13 @@ def follow_up_survival(spark: SparkSession, path: str, as_of: str = WT.DEFAULT_A
 def shrunken_provider_rates(spark: SparkSession, path: str) -> DataFrame:
     """No-show rates of providers and clinics, pulled towards the overall rate where visits are few."""
     return SH.shrunken_provider_rates(load_tables(spark, path)["appointment"])
+
+
+def care_transitions(spark: SparkSession, path: str) -> DataFrame:
+    """How often each test and result leads to each next one, and after how many days."""
+    return TR.care_transitions(load_tables(spark, path))
+
+
+def screening_up_to_date_trend(spark: SparkSession, path: str, first_month: str = CT.FIRST_MONTH, last_month: str = CT.LAST_MONTH) -> DataFrame:
+    """Share of patients of guideline age who are up to date with routine screening at each month's end."""
+    return CT.screening_up_to_date_trend(load_tables(spark, path), first_month, last_month)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import hashlib
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,6 +27,8 @@ from ..operators import dashboard as D
 from ..operators import kpis as K
 from ..operators import master as M
 from ..operators import quality as Q
+from ..operators import reach as RE
+from ..operators import repair as RP
 from ..operators.constraints import dependency_levels, judge_rows
 from ..operators.current import KEY, current_appointments, merge_into
 from ..sources import buckets, store
@@ -152,6 +155,31 @@ def split_by_constraints(spark: SparkSession, tables: Mapping[str, DataFrame], o
     ])
 
 
+def write_repaired(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write the tables that hold categories with stray spellings repaired; returns the stray values found."""
+    write_tables(spark, RP.repair_categories(tables), out_dir)
+    return RP.stray_categories(tables)
+
+
+def update_patient_summaries(visits: DataFrame, out_dir: str) -> DataFrame:
+    """Bring the stored patient summaries per state and month up to date; returns them.
+
+    Only months whose visits changed are summarised again.  A list of months, written
+    last, tells which version holds each one, so a run that fails changes nothing.
+    """
+    spark = visits.sparkSession
+    digests = store.materialize(RE.month_digests(visits))
+    listed = store.read_latest(spark, f"{out_dir}/months")
+    kept = digests.join(listed, ["month", "digest"]) if listed is not None else digests.withColumn("v", F.lit("")).limit(0)
+    changed = digests.join(kept, ["month"], "left_anti")
+    if listed is None or not changed.isEmpty() or listed.count() != digests.count():
+        version = store.next_version(spark, f"{out_dir}/summaries")
+        store.write_version(RE.summarize_patients(visits.join(F.broadcast(changed.select("month")), "month")), f"{out_dir}/summaries", version)
+        store.write_version(kept.unionByName(changed.withColumn("v", F.lit(version))), f"{out_dir}/months")
+    listed = store.read_latest(spark, f"{out_dir}/months")
+    return spark.read.parquet(f"{out_dir}/summaries").join(F.broadcast(listed), ["month", "v"]).drop("v", "digest")
+
+
 def load_typed(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The nine raw tables with their date text parsed (lazy; nothing is written)."""
     tables = load_tables(spark, source)
@@ -284,3 +312,15 @@ def run_qa(spark: SparkSession, path: str, as_of: str = Q.DEFAULT_AS_OF) -> Data
 def refresh_dashboard_tables(spark: SparkSession, path: str) -> DataFrame:
     """Rewrite every dashboard table from the raw tables; one row per written table."""
     return refresh_dashboard(spark, load_tables(spark, path), _job_dir(spark, "dashboard", path))
+
+
+def repair_categories(spark: SparkSession, path: str) -> DataFrame:
+    """Write the extracts that hold categories with stray spellings repaired; one row per stray value."""
+    return write_repaired(spark, load_tables(spark, path), _job_dir(spark, "repaired", path))
+
+
+def rolling_distinct_patients(spark: SparkSession, path: str) -> DataFrame:
+    """Patients seen per state over the last twelve months, for every month, from stored monthly summaries."""
+    key = hashlib.sha256(path.encode()).hexdigest()[:16]
+    out_dir = f"{store.work_root(spark)}/screenwise/patient_summaries/{key}"
+    return RE.rolling_distinct_patients(update_patient_summaries(RE.visits_by_state(load_tables(spark, path)), out_dir))

@@ -12,6 +12,7 @@ import pytest
 
 from screenwise.operators import attendance as OA
 from screenwise.operators import constraints as OCN
+from screenwise.operators import coverage_trend as OCT
 from screenwise.operators import current as OC
 from screenwise.operators import dashboard as OD
 from screenwise.operators import diagnosis as ODG
@@ -20,10 +21,13 @@ from screenwise.operators import kpis as OK
 from screenwise.operators import master as OM
 from screenwise.operators import model as OML
 from screenwise.operators import quality as OQ
+from screenwise.operators import reach as ORE
 from screenwise.operators import recall as ORC
+from screenwise.operators import repair as ORP
 from screenwise.operators import reports as OR
 from screenwise.operators import risk as ORK
 from screenwise.operators import shrinkage as OSH
+from screenwise.operators import transitions as OTR
 from screenwise.operators import views as OV
 from screenwise.operators import waiting as OW
 from screenwise.plans import care, dashboard, jobs, model, quality, reports
@@ -52,6 +56,10 @@ CASES = {
     "follow_up_survival": (care.follow_up_survival, OW.FOLLOW_UP_SURVIVAL_SQL),
     "shrunken_provider_rates": (care.shrunken_provider_rates, OSH.SHRUNKEN_PROVIDER_RATES_SQL),
     "screening_recall": (care.screening_recall, ORC.SCREENING_RECALL_SQL),
+    "care_transitions": (care.care_transitions, OTR.CARE_TRANSITIONS_SQL),
+    "screening_up_to_date_trend": (care.screening_up_to_date_trend, OCT.SCREENING_UP_TO_DATE_TREND_SQL),
+    "repair_categories": (jobs.repair_categories, ORP.STRAY_CATEGORIES_SQL),
+    "rolling_distinct_patients": (jobs.rolling_distinct_patients, ORE.ROLLING_DISTINCT_PATIENTS_SQL),
     "enforce_constraints": (jobs.enforce_constraints, OCN.QUARANTINED_ROWS_SQL),
     "current_appointments": (jobs.current_appointment_table, OC.CURRENT_APPOINTMENTS_SQL),
     "build_master": (jobs.master_table, OM.BUILD_MASTER_SQL),
