@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenwise.llm import exact_dedup
-from screenwise.llm.components import connected_components
+from screenwise.operators.components import connected_components
 from screenwise.sources.store import materialize
 
 BLOCK_BYTES = 1 << 20

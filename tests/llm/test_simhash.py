@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from screenwise.llm import simhash as S
-from screenwise.llm.components import connected_components
+from screenwise.operators.components import connected_components
 
 
 def _voted(text):
