@@ -124,9 +124,10 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must lie between 0 and 3")
-    # A fingerprint makes some thirty rows, so a small table is worth spreading; one already grouped by it stays as it is.
+    # A fingerprint makes some thirty rows, so a small table is worth spreading.  By the fingerprint itself
+    # Spark would leave a table grouped by it in the few tasks that it takes for its small size.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fingerprints = fingerprints.repartition(tasks, "fingerprint")
+    fingerprints = fingerprints.repartition(tasks, F.xxhash64("fingerprint"))
     own = fingerprints.select(F.col("fingerprint").alias("a"), F.explode(_cells(False)).alias("at")).select("a", "at.cell")
     visits = fingerprints.select(F.col("fingerprint").alias("b"), F.explode(_cells(True)).alias("at")).select("b", "at.*")
     once = F.col("neighbour") | (F.col("a") < F.col("b"))
