@@ -132,7 +132,8 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     visits = fingerprints.select(F.col("fingerprint").alias("b"), F.explode(_cells(True)).alias("at")).select("b", "at.*")
     once = F.col("neighbour") | (F.col("a") < F.col("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return own.join(visits, (own.cell == visits.cell) & once & near).select("a", "b")
+    # Merged, as Spark would take the cells for no larger than the fingerprints and might broadcast them.
+    return own.join(visits.hint("merge"), (own.cell == visits.cell) & once & near).select("a", "b")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:

@@ -90,3 +90,10 @@ def test_one_document_of_each_group_stays(spark):
     assert len(kept) == 3 and [r[0] for r in wordless] == [3] and {(None, "alone among these"), (3, "another text")} < set(kept)
     without_ids = [tuple(r) for r in S.keep_one_of_each_group(docs.where("doc_id is null")).collect()]
     assert len(without_ids) == 2 and (None, "alone among these") in without_ids
+
+
+def test_cells_are_never_broadcast(spark):
+    # A small table of fingerprints makes many times as many cells.
+    pairs = S.close_fingerprints(spark.range(40).select(F.col("id").alias("fingerprint")))
+    assert pairs.distinct().count() > 0 and pairs.collect()
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
