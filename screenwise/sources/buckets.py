@@ -120,7 +120,7 @@ def merge_rows(
         merged = merge(base.read(spark, rows.schema, touched), rows).withColumn(_BUCKET, bucket)
         written = f"{table_dir}/data/{uuid.uuid4().hex}"
         if base.buckets > 1:
-            merged = merged.repartition(_BUCKET)
+            merged = merged.hint("rebalance", _BUCKET)  # a large bucket is shared by several tasks
         merged.write.partitionBy(_BUCKET).parquet(written)
         fs, p = store.hadoop_path(spark, written)
         filled = {s.getPath().getName() for s in fs.listStatus(p)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from screenwise.sources import buckets
@@ -64,3 +66,16 @@ def test_merging_no_rows_leaves_an_empty_table(spark, tmp_path):
         table = str(tmp_path / f"table{n}")
         buckets.merge_rows(spark, table, none, "k", _largest, buckets=n)
         assert _contents(spark, table, none.schema) == []
+
+
+def test_several_tasks_write_a_large_bucket(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20k")
+    try:
+        rows = spark.range(20_000).select(F.col("id").alias("k"), F.col("id").alias("v"))
+        version = buckets.merge_rows(spark, str(tmp_path / "table"), rows, "k", _largest, buckets=2)
+    finally:
+        spark.conf.set(size, before)
+    assert all(len(list(Path(folder).glob("*.parquet"))) > 1 for folder in version.folders.values())
+    assert version.read(spark, rows.schema).distinct().count() == 20_000
