@@ -69,13 +69,16 @@ def test_merging_no_rows_leaves_an_empty_table(spark, tmp_path):
 
 
 def test_several_tasks_write_a_large_bucket(spark, tmp_path):
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(size)
-    spark.conf.set(size, "20k")
+    settings = {"advisoryPartitionSizeInBytes": "20k", "coalescePartitions.enabled": "false"}  # so that few rows are many
+    settings = {f"spark.sql.adaptive.{name}": value for name, value in settings.items()}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = spark.range(20_000).select(F.col("id").alias("k"), F.col("id").alias("v"))
     try:
-        rows = spark.range(20_000).select(F.col("id").alias("k"), F.col("id").alias("v"))
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         version = buckets.merge_rows(spark, str(tmp_path / "table"), rows, "k", _largest, buckets=2)
     finally:
-        spark.conf.set(size, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     assert all(len(list(Path(folder).glob("*.parquet"))) > 1 for folder in version.folders.values())
     assert version.read(spark, rows.schema).distinct().count() == 20_000
