@@ -48,12 +48,18 @@ def match_people(records: DataFrame) -> DataFrame:
     complete = F.col("birth").isNotNull() & F.col("first").isNotNull() & F.col("last").isNotNull()
     people = records.where(complete).groupBy("birth", "first", "last").agg(F.min("record_id").alias("node"), F.count("*").alias("n"))
 
-    blocks = people.select("node", "birth", "first", "last", F.explode(_shortened("last", "birth")).alias("block"))
+    # Blocks and cells have many rows for each person, so these carry no more than they need, and are
+    # merged, as Spark would take them for no larger than the table of people and might broadcast them.
+    blocks = people.select("node", "first", F.explode(_shortened("last", "birth")).alias("block"))
     shared = blocks.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select("block")
-    cells = blocks.join(shared, "block").select("node", "birth", "first", "last", F.explode(_shortened("first", "block")).alias("cell"))
-    others = cells.select(*[F.col(c).alias(f"other_{c}") for c in cells.columns])
-    met = (F.col("cell") == F.col("other_cell")) & (F.col("node") < F.col("other_node")) & (F.col("birth") == F.col("other_birth"))
-    links = cells.join(others, met & _alike("first", "other_first") & _alike("last", "other_last")).select("node", "other_node")
+    cells = blocks.join(shared.hint("merge"), "block").select("node", F.explode(_shortened("first", "block")).alias("cell"))
+    others = cells.select(F.col("node").alias("other_node"), F.col("cell").alias("other_cell"))
+    met = cells.join(others.hint("merge"), (F.col("cell") == F.col("other_cell")) & (F.col("node") < F.col("other_node")))
+    names = people.select("node", "birth", "first", "last")
+    other_names = names.select(*[F.col(c).alias(f"other_{c}") for c in names.columns])
+    pairs = met.select("node", "other_node").distinct().join(names, "node").join(other_names, "other_node")
+    alike = (F.col("birth") == F.col("other_birth")) & _alike("first", "other_first") & _alike("last", "other_last")
+    links = pairs.where(alike).select("node", "other_node")
 
     found = people.join(connected_components(links), "node", "left").withColumn("person_id", F.coalesce("component", "node"))
     sizes = found.groupBy("person_id").agg(F.sum("n").alias("n_records"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
+from screenwise.operators import matching
 from screenwise.operators.matching import match_people
 
 SCHEMA = "record_id string, first_name string, last_name string, date_of_birth string"
@@ -49,3 +51,13 @@ def test_no_records(spark):
 def test_a_frequent_identity_is_one_node(spark):
     rows = spark.range(20000).selectExpr("concat('A', id) record_id", "'Ana' first_name", "if(id % 2 = 0, 'Lopez', 'Lopes') last_name", "'1970-01-02' date_of_birth")
     assert match_people(rows).select("person_id", "n_records").distinct().collect() == [("A0", 20000)]
+
+
+def test_blocks_and_cells_are_never_broadcast(spark, monkeypatch):
+    # A small table of people makes many times as many of both.
+    seen, components = [], matching.connected_components
+    monkeypatch.setattr(matching, "connected_components", lambda links: seen.append(links) or components(links))
+    people = [("a", "Ann", "Li", "1990-01-01"), ("b", "Anne", "Li", "1990-01-01")]
+    assert {tuple(r) for r in match_people(spark.createDataFrame(people, SCHEMA)).collect()} == {("a", "a", 2), ("b", "a", 2)}
+    assert seen[0].collect()
+    assert not re.search(r"BroadcastHashJoin \[(block|cell)", seen[0]._jdf.queryExecution().executedPlan().toString())
