@@ -255,3 +255,11 @@ def test_calibrated_probabilities_are_the_closest_rising_ones(spark, rows):
     alone = ML.fit_logistic_model(folded.where("fold <> 2")).transform(folded.where("fold = 2"))
     scores = {r["appointment_id"]: r["score"] for r in ML.calibrate(rows).held_out.collect()}
     assert all(scores[r["appointment_id"]] == pytest.approx(r["probability"], abs=1e-8) for r in alone.collect())
+
+
+def test_rows_are_dealt_by_key_before_they_are_encoded(rows, monkeypatch):
+    plans, fit = [], ML.fit_together
+    monkeypatch.setattr(ML, "fit_together", lambda design, *rest: plans.append(design._jdf.queryExecution().executedPlan().toString()) or fit(design, *rest))
+    monkeypatch.setattr(ML, "ROWS_PER_FIT_PARTITION", 100)
+    ML.fit_logistic_model(rows)
+    assert "hashpartitioning(appointment_id" in plans[0] and "RoundRobin" not in plans[0]
