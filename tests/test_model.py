@@ -263,3 +263,20 @@ def test_rows_are_dealt_by_key_before_they_are_encoded(rows, monkeypatch):
     monkeypatch.setattr(ML, "ROWS_PER_FIT_PARTITION", 100)
     ML.fit_logistic_model(rows)
     assert "hashpartitioning(appointment_id" in plans[0] and "RoundRobin" not in plans[0]
+
+
+def test_fits_read_few_values_per_row(rows, monkeypatch):
+    designs, fit = [], ML.fit_together
+    monkeypatch.setattr(ML, "fit_together", lambda design, *rest: designs.append(design.first()) or fit(design, *rest))
+    encoding = ML.fit_logistic_model(rows).encoding
+    assert len(designs[0]["numbers"]) == len(ML.NUMERIC_FEATURES) and len(designs[0]["places"]) == len(ML.CATEGORICAL_FEATURES)
+    features = ML.tree_points(rows, encoding).first()["features"]
+    assert len(features) == len(encoding.feature_names) and len(features.indices) <= 8  # the others are 0 and not kept
+
+
+def test_folds_are_dealt_evenly_to_the_fits(rows, monkeypatch):
+    monkeypatch.setattr(ML, "ROWS_PER_FIT_PARTITION", 50)
+    folded = ML._dealt_folds(rows, 5, 42)
+    sizes = [r["count"] for r in folded.groupBy(F.spark_partition_id()).count().collect()]
+    folded.unpersist()
+    assert sum(sizes) == 600 and max(sizes) < 100
