@@ -280,3 +280,8 @@ def test_folds_are_dealt_evenly_to_the_fits(rows, monkeypatch):
     sizes = [r["count"] for r in folded.groupBy(F.spark_partition_id()).count().collect()]
     folded.unpersist()
     assert sum(sizes) == 600 and max(sizes) < 100
+
+
+def test_tree_scores_of_the_training_job_are_computed_once(rows):
+    plan = ML.train_and_evaluate(rows).tree_scores._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" in plan and "UDF" not in plan
