@@ -65,3 +65,11 @@ def test_calibrated_risk_of_resolved_and_scheduled_visits(spark, folder):
     kept = IsotonicRegressionModel.load(store.version_path(f"{base}/calibration", version))
     waiting = store.read_latest(spark, f"{base}/scheduled").collect()
     assert waiting and all(r["probability"] == pytest.approx(kept.predict(r["score"])) and r["risk_tier"] for r in waiting)
+
+
+def test_scheduled_visits_are_scored_without_joining_the_tables_again(spark, data_root, monkeypatch):
+    folder, joined, build = f"{data_root}/sf0.001", [], model.M.build_master
+    monkeypatch.setattr(model.M, "build_master", lambda *args, **kwargs: joined.append(1) or build(*args, **kwargs))
+    assert model.score_scheduled_appointments(spark, folder).count() and len(joined) <= 1
+    model.score_scheduled_appointments(spark, folder)
+    assert len(joined) <= 1
